@@ -138,6 +138,44 @@ def prefix_key_columns(code: str, lengths: tuple[int, ...] = PREFIX_LENGTHS) ->
     return [code_prefix(code, n, on_error="null").alias(f"key_{n}") for n in lengths]
 
 
+def chart_side(chart: DataFrame, chart_key: str = "account_number", labels: tuple[str, ...] = LABELS) -> DataFrame:
+    """The chart columns every lookup ships: the key and the labels.
+
+    All lookups use this same projection, so Spark builds one broadcast of the
+    chart and reuses it for every join in a plan.
+    """
+    return chart.select(chart_key, *labels)
+
+
+def lookup_chart(
+    df: DataFrame,
+    side: DataFrame,
+    key: str,
+    suffix: str,
+    *,
+    chart_key: str = "account_number",
+    labels: tuple[str, ...] = LABELS,
+    broadcast: bool = True,
+) -> DataFrame:
+    """Add ``<label><suffix>`` from the ``side`` row whose key equals ``df[key]``,
+    and ``matched<suffix>``, true when such a row exists."""
+    alias = f"_chart{suffix}"
+    right = side.alias(alias)
+    if not broadcast:
+        renamed = side.select(
+            F.col(chart_key).alias(key),
+            F.lit(True).alias(f"matched{suffix}"),
+            *[F.col(label).alias(f"{label}{suffix}") for label in labels],
+        )
+        return salted_lookup_join(df, renamed, key)
+    joined = df.join(F.broadcast(right), F.col(key) == F.col(f"{alias}.{chart_key}"), "left")
+    return joined.select(
+        *[df[c] for c in df.columns],
+        F.col(f"{alias}.{chart_key}").isNotNull().alias(f"matched{suffix}"),
+        *[F.col(f"{alias}.{label}").alias(f"{label}{suffix}") for label in labels],
+    )
+
+
 def lookup_levels(
     df: DataFrame,
     chart: DataFrame,
@@ -150,18 +188,15 @@ def lookup_levels(
     """Look up each ``key_<n>`` column in the chart, adding ``<label>_<n>`` columns.
 
     Also adds ``matched_<n>``, true when a chart row has that key, whatever its
-    labels. The chart is shipped once and the same broadcast serves every level.
+    labels. Every level joins the same broadcast chart, so the chart is
+    shipped once and the joined table is never shuffled.
     """
     if broadcast is None:
         broadcast = fits_broadcast(chart)
+    side = chart_side(chart, chart_key, labels)
     out = df
     for n in lengths:
-        side = chart.select(
-            F.col(chart_key).alias(f"key_{n}"),
-            F.lit(True).alias(f"matched_{n}"),
-            *[F.col(label).alias(f"{label}_{n}") for label in labels],
-        )
-        out = lookup_join(out, side, f"key_{n}", broadcast=broadcast)
+        out = lookup_chart(out, side, f"key_{n}", f"_{n}", chart_key=chart_key, labels=labels, broadcast=broadcast)
     return out
 
 

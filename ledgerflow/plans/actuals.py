@@ -20,7 +20,9 @@ from ledgerflow.functions.dates import parse_date
 from ledgerflow.operators.chart import validated_chart
 from ledgerflow.operators.lookup import (
     any_level_matched,
+    chart_side,
     fits_broadcast,
+    lookup_chart,
     lookup_join,
     lookup_levels,
     prefix_key_columns,
@@ -41,6 +43,7 @@ def classify_accounts(
     lengths: tuple[int, ...] = PREFIX_LENGTHS,
     legacy: bool = False,
     keep_candidates: bool = False,
+    broadcast_chart: bool | None = None,
 ) -> DataFrame:
     """Labels of every account, keyed by ``account_id``.
 
@@ -57,7 +60,9 @@ def classify_accounts(
         code_error("code").alias("code_error"),
         *prefix_key_columns("code", lengths),
     )
-    candidates = lookup_levels(keyed, chart, lengths=lengths, broadcast=fits_broadcast(chart))
+    if broadcast_chart is None:
+        broadcast_chart = fits_broadcast(chart)
+    candidates = lookup_levels(keyed, chart, lengths=lengths, broadcast=broadcast_chart)
     extra = []
     if keep_candidates:
         extra = [f"key_{n}" for n in lengths] + [f"{label}_{n}" for n in lengths for label in LABELS]
@@ -79,15 +84,22 @@ def labelled_lines(
     *,
     legacy: bool = False,
     broadcast: bool | None = None,
+    broadcast_chart: bool | None = None,
 ) -> DataFrame:
     """Journal lines with their account's name, code and labels.
 
     Keeps every journal column and adds account_name, account_code,
     chart_match and the four labels ('' when the account is unknown or its code
     matches nothing). Fails the job if a line uses an account whose code has no
-    numeric prefix, or if a chart key repeats.
+    numeric prefix, or if a chart key repeats. ``broadcast`` and
+    ``broadcast_chart`` say whether the accounts and the chart are shipped to
+    every executor; None checks their row counts.
     """
-    labels = classify_accounts(accounts, validated_chart(chart), legacy=legacy)
+    if broadcast is None:
+        broadcast = fits_broadcast(accounts)
+    if broadcast_chart is None:
+        broadcast_chart = fits_broadcast(chart)
+    labels = classify_accounts(accounts, validated_chart(chart), legacy=legacy, broadcast_chart=broadcast_chart)
     joined = lookup_join(journal, labels, "account_id", broadcast=broadcast).where(fail_on("code_error"))
     return joined.select(
         *journal.columns,
@@ -104,6 +116,7 @@ def classify_actuals(
     chart: DataFrame,
     *,
     broadcast: bool | None = None,
+    broadcast_chart: bool | None = None,
 ) -> DataFrame:
     """Journal lines as ledger rows of version 'Actuals'.
 
@@ -112,7 +125,7 @@ def classify_actuals(
     become NULL and the row stays), and the id becomes text so that it stacks
     with plan ids.
     """
-    lines = labelled_lines(journal, accounts, chart, broadcast=broadcast)
+    lines = labelled_lines(journal, accounts, chart, broadcast=broadcast, broadcast_chart=broadcast_chart)
     return to_ledger_rows(lines)
 
 
@@ -163,7 +176,8 @@ def prefix_candidates(journal: DataFrame, accounts: DataFrame, chart: DataFrame)
             *[F.when(F.col("level") == n, code_prefix("account_code", n, on_error="null")) for n in PREFIX_LENGTHS]
         ),
     )
-    side = validated_chart(chart).select(F.col("account_number").alias("chart_key"), *LABELS)
-    return lookup_join(keyed, side, "chart_key").select(
-        "id", "account_code", "level", "chart_key", *LABELS
+    side = chart_side(validated_chart(chart))
+    found = lookup_chart(keyed, side, "chart_key", "_found", broadcast=fits_broadcast(chart))
+    return found.select(
+        "id", "account_code", "level", "chart_key", *[F.col(f"{label}_found").alias(label) for label in LABELS]
     )

@@ -8,17 +8,29 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.functions.amounts import round_amount
 from ledgerflow.operators.filters import cut_forecast, with_statement
+from ledgerflow.operators.lookup import fits_broadcast
 from ledgerflow.operators.union import stack
 from ledgerflow.plans.actuals import classify_actuals
 from ledgerflow.plans.plan_lines import prepare_plan
 from ledgerflow.schemas import BUDGET, FORECAST, LEDGER_COLUMNS
 
 
-def plan_rows(forecast: DataFrame, budget: DataFrame, chart: DataFrame, *, scale: int | None = None) -> DataFrame:
+def plan_rows(
+    forecast: DataFrame,
+    budget: DataFrame,
+    chart: DataFrame,
+    *,
+    scale: int | None = None,
+    keep_match: bool = False,
+    broadcast_chart: bool | None = None,
+) -> DataFrame:
     """Forecast and budget sheets as ledger rows, before the statement filter."""
+    if broadcast_chart is None:
+        broadcast_chart = fits_broadcast(chart)
+    options = {"scale": scale, "keep_match": keep_match, "broadcast_chart": broadcast_chart}
     return stack(
-        prepare_plan(forecast, chart, FORECAST, scale=scale),
-        prepare_plan(budget, chart, BUDGET, scale=scale),
+        prepare_plan(forecast, chart, FORECAST, **options),
+        prepare_plan(budget, chart, BUDGET, **options),
     )
 
 
@@ -56,9 +68,10 @@ def build_ledger(
 ) -> DataFrame:
     """The ledger from the landed inputs: journal lines, ERP accounts, both plan
     sheets and the chart. See :func:`combine_ledger` for the options."""
+    broadcast_chart = fits_broadcast(chart)
     return combine_ledger(
-        classify_actuals(journal, accounts, chart),
-        plan_rows(forecast, budget, chart),
+        classify_actuals(journal, accounts, chart, broadcast_chart=broadcast_chart),
+        plan_rows(forecast, budget, chart, broadcast_chart=broadcast_chart),
         as_of=as_of,
         scale=scale,
     )

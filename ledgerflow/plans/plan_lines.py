@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import round_amount
 from ledgerflow.operators.chart import validated_chart
-from ledgerflow.operators.lookup import lookup_exact
+from ledgerflow.operators.lookup import chart_side, fits_broadcast, lookup_chart, lookup_exact
 from ledgerflow.operators.reshape import period_columns, unpivot_periods
 from ledgerflow.schemas import LABELS, LEDGER_COLUMNS, PLAN_ENTRY_NAMES
 
@@ -27,6 +27,8 @@ def prepare_plan(
     version: str,
     *,
     scale: int | None = None,
+    keep_match: bool = False,
+    broadcast_chart: bool | None = None,
 ) -> DataFrame:
     """Ledger rows of one wide plan sheet: one per sheet row and month column.
 
@@ -34,20 +36,23 @@ def prepare_plan(
     per sheet row rather than once per month. ``balance`` is the cell, sign
     kept; ``scale`` rounds it (see :func:`ledgerflow.functions.round_amount`).
     account_code is the account number as text, account_name the sheet's
-    description; account_id, debit and credit are NULL.
+    description; account_id, debit and credit are NULL. ``keep_match`` adds
+    ``chart_match``, true when a chart row has the sheet's account number.
     """
     if version not in PLAN_ENTRY_NAMES:
         raise ValueError(f"unknown plan scenario: {version!r}")
     periods = period_columns(wide)
-    labelled = lookup_exact(
+    if broadcast_chart is None:
+        broadcast_chart = fits_broadcast(chart)
+    labelled = lookup_chart(
         wide.select(*PLAN_IDS, *periods).withColumnRenamed("statement", "sheet_statement"),
-        validated_chart(chart),
+        chart_side(validated_chart(chart)),
         "account_number_pcg",
-        prefix="chart_",
-    )
-    long = unpivot_periods(
-        labelled, ["id", "account_number_pcg", "description", *[f"chart_{label}" for label in LABELS]], periods
+        "_chart",
+        broadcast=broadcast_chart,
     )
+    ids = ["id", "account_number_pcg", "description", *[f"{label}_chart" for label in (*LABELS, "matched")]]
+    long = unpivot_periods(labelled, ids, periods)
     balance = F.col("balance") if scale is None else round_amount("balance", scale)
     values = {
         "id": F.col("id").cast("string"),
@@ -60,9 +65,10 @@ def prepare_plan(
         "credit": F.lit(None).cast("double"),
         "balance": balance,
         "version": F.lit(version),
-        **{label: F.col(f"chart_{label}") for label in LABELS},
+        **{label: F.col(f"{label}_chart") for label in LABELS},
     }
-    return long.select(*[values[c].alias(c) for c in LEDGER_COLUMNS])
+    extra = [F.coalesce(F.col("matched_chart"), F.lit(False)).alias("chart_match")] if keep_match else []
+    return long.select(*[values[c].alias(c) for c in LEDGER_COLUMNS], *extra)
 
 
 def wide_plan_with_labels(wide: DataFrame, chart: DataFrame) -> DataFrame:
