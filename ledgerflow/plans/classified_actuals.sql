@@ -1,25 +1,5 @@
--- Journal lines classified by the 2- to 5-character prefixes of their account's code.
--- Each label takes its deepest non-empty value among the matching chart rows, else ''.
-WITH keyed AS (
-    SELECT id, name, code,
-           CASE WHEN regexp_full_match(substr(code, 1, 2), '[0-9]+') THEN CAST(substr(code, 1, 2) AS BIGINT) END AS k2,
-           CASE WHEN regexp_full_match(substr(code, 1, 3), '[0-9]+') THEN CAST(substr(code, 1, 3) AS BIGINT) END AS k3,
-           CASE WHEN regexp_full_match(substr(code, 1, 4), '[0-9]+') THEN CAST(substr(code, 1, 4) AS BIGINT) END AS k4,
-           CASE WHEN regexp_full_match(substr(code, 1, 5), '[0-9]+') THEN CAST(substr(code, 1, 5) AS BIGINT) END AS k5
-    FROM erp_accounts
-),
-labelled AS (
-    SELECT k.id, k.name, k.code,
-           coalesce(nullif(c5.statement, ''), nullif(c4.statement, ''), nullif(c3.statement, ''), nullif(c2.statement, ''), '') AS statement,
-           coalesce(nullif(c5.category, ''), nullif(c4.category, ''), nullif(c3.category, ''), nullif(c2.category, ''), '') AS category,
-           coalesce(nullif(c5.sub_category, ''), nullif(c4.sub_category, ''), nullif(c3.sub_category, ''), nullif(c2.sub_category, ''), '') AS sub_category,
-           coalesce(nullif(c5.description, ''), nullif(c4.description, ''), nullif(c3.description, ''), nullif(c2.description, ''), '') AS description
-    FROM keyed k
-    LEFT JOIN account_chart c2 ON c2.account_number = k.k2
-    LEFT JOIN account_chart c3 ON c3.account_number = k.k3
-    LEFT JOIN account_chart c4 ON c4.account_number = k.k4
-    LEFT JOIN account_chart c5 ON c5.account_number = k.k5
-)
+-- uses: account_labels
+-- Every journal line with its account's labels ('' when unknown), its date parsed and its sign flipped.
 SELECT CAST(m.id AS VARCHAR) AS id,
        CASE WHEN regexp_full_match(m.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?')
             THEN CAST(try_strptime(m.date, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS DATE) END AS date,
@@ -29,4 +9,4 @@ SELECT CAST(m.id AS VARCHAR) AS id,
        coalesce(a.sub_category, '') AS sub_category, coalesce(a.description, '') AS description,
        'Actuals' AS version
 FROM move_lines m
-LEFT JOIN labelled a ON a.id = m.account_id
+LEFT JOIN account_labels a ON a.id = m.account_id
