@@ -10,6 +10,8 @@ and return the table as read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +32,33 @@ from ledgerflow.plans import plan_lines as _plans
 from ledgerflow.plans import reports as _reports
 from ledgerflow.plans import run as _run
 from ledgerflow.plans import statements as _statements
-from ledgerflow.schemas import ACTUALS, BUDGET, FORECAST, LEDGER_COLUMNS, OFF_BALANCE, PREFIX_LENGTHS
+from ledgerflow.schemas import (
+    ACTUALS,
+    BUDGET,
+    FORECAST,
+    LEDGER_COLUMNS,
+    LEDGER_SCHEMA,
+    OFF_BALANCE,
+    PREFIX_LENGTHS,
+)
 from ledgerflow.session import shared_dir
 from ledgerflow.sinks.targets import FolderTarget, replace_table
 from ledgerflow.sources import exports as _exports
 from ledgerflow.sources import workbooks as _workbooks
 from ledgerflow.sources.landed import Landed
+from ledgerflow.streaming import classify as _stream
+from ledgerflow.streaming import upsert as _upsert
 
 # Cut-off of the as-of reports: forecasts for months before it are stale.
 AS_OF = "2025-07-01"
 
 
+def stream_area(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of a streaming job's output and checkpoint, one per source folder."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/ledgerflow/streams/{job}-{digest}"
+
+
 def tables_target(spark: SparkSession, area: str = "tables") -> FolderTarget:
     """Folder target under the session's shared folder."""
     return FolderTarget(f"{shared_dir(spark)}/ledgerflow/{area}")
@@ -431,3 +449,27 @@ def financial_reporting_run(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting run: check the chart, publish six tables, report their row counts."""
     target = _publish(spark, folder, "reporting")
     return _run.published_counts(spark, target)
+
+
+# Streaming -------------------------------------------------------------------
+
+
+def classified_actuals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal lines read as a stream from the landed folder, classified and
+    appended once each to a table; returns the table once all landed lines are in."""
+    t = Landed(spark, folder)
+    area = stream_area(spark, "classified_actuals", folder)
+    lines = _stream.read_lines_stream(spark, folder, file_filter="move_lines.parquet")
+    classified = _stream.classify_stream(lines, t.erp_accounts, t.account_chart)
+    _stream.start_classify_stream(classified, f"{area}/table", f"{area}/checkpoint").awaitTermination()
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{area}/table")
+
+
+def journal_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal lines read as a stream and merged into a current-lines table by id,
+    the latest write_date winning; returns the table once all landed lines are in."""
+    area = stream_area(spark, "journal_upsert", folder)
+    lines = _stream.read_lines_stream(spark, folder, file_filter="move_lines.parquet")
+    _upsert.start_upsert_stream(lines, f"{area}/current_lines", f"{area}/checkpoint").awaitTermination()
+    return _upsert.read_current(spark, f"{area}/current_lines")
+

@@ -47,12 +47,17 @@ def lookup_join(
 
     ``broadcast=None`` checks the size of ``dim`` first. A broadcast join
     leaves the fact where it is: no shuffle, and a skewed key costs nothing.
-    Otherwise :func:`salted_lookup_join` is used.
+    Otherwise :func:`salted_lookup_join` is used (a plain shuffle join for a
+    streaming fact).
     """
     if broadcast is None:
         broadcast = fits_broadcast(dim, max_broadcast_rows)
     if broadcast:
         return fact.join(F.broadcast(dim), key, "left")
+    if fact.isStreaming:
+        # Hot keys cannot be counted ahead of an unbounded stream; the
+        # stream-static join shuffles each micro-batch by key instead.
+        return fact.join(dim, key, "left")
     return salted_lookup_join(fact, dim, key, rows_per_task=rows_per_task, hot_keys=hot_keys)
 
 
