@@ -45,6 +45,8 @@ def lookup_join(
 ) -> DataFrame:
     """Left join of ``fact`` with ``dim`` on column ``key``, which is unique in ``dim``.
 
+    Returns the fact's columns in order, then the other columns of ``dim``.
+
     ``broadcast=None`` checks the size of ``dim`` first. A broadcast join
     leaves the fact where it is: no shuffle, and a skewed key costs nothing.
     Otherwise :func:`salted_lookup_join` is used (a plain shuffle join for a
@@ -52,12 +54,13 @@ def lookup_join(
     """
     if broadcast is None:
         broadcast = fits_broadcast(dim, max_broadcast_rows)
+    columns = [*fact.columns, *[c for c in dim.columns if c != key]]
     if broadcast:
-        return fact.join(F.broadcast(dim), key, "left")
+        return fact.join(F.broadcast(dim), key, "left").select(*columns)
     if fact.isStreaming:
         # Hot keys cannot be counted ahead of an unbounded stream; the
         # stream-static join shuffles each micro-batch by key instead.
-        return fact.join(dim, key, "left")
+        return fact.join(dim, key, "left").select(*columns)
     return salted_lookup_join(fact, dim, key, rows_per_task=rows_per_task, hot_keys=hot_keys)
 
 

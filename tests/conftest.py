@@ -13,12 +13,14 @@ from ledgerflow.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="ledgerflow-tests-")
+    warehouse = tempfile.mkdtemp(prefix="ledgerflow-warehouse-")
     session = build_session(
         "local[*]",
         app_name="ledgerflow-tests",
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": checkpoints,
+            "spark.sql.warehouse.dir": warehouse,
             "spark.driver.memory": "4g",
         },
     )
