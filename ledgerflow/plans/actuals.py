@@ -100,7 +100,7 @@ def labelled_lines(
     if broadcast_chart is None:
         broadcast_chart = fits_broadcast(chart)
     labels = classify_accounts(accounts, validated_chart(chart), legacy=legacy, broadcast_chart=broadcast_chart)
-    joined = lookup_join(journal, labels, "account_id", broadcast=broadcast).where(fail_on("code_error"))
+    joined = lookup_join(journal, labels, "account_id", broadcast=broadcast).where(fail_on(_used_code_error()))
     return joined.select(
         *journal.columns,
         "account_name",
@@ -110,6 +110,21 @@ def labelled_lines(
     )
 
 
+def _used_code_error():
+    """Error message for a journal line whose account code cannot be classified.
+
+    The message names the line as well as the code. Referring to both sides
+    of the join keeps the check above it: a statement filter later turns the
+    outer join into an inner one, and a check on account columns alone would
+    then be pushed into the accounts and fail on accounts no line uses.
+    """
+    line = F.coalesce(F.col("id").cast("string"), F.lit("?"))
+    return F.when(
+        F.col("code_error").isNotNull(),
+        F.concat(F.col("code_error"), F.lit(" (used by journal line "), line, F.lit(")")),
+    )
+
+
 def classify_actuals(
     journal: DataFrame,
     accounts: DataFrame,
@@ -167,7 +182,7 @@ def prefix_candidates(journal: DataFrame, accounts: DataFrame, chart: DataFrame)
     )
     lines = (
         lookup_join(journal.select("id", "account_id"), codes, "account_id")
-        .where(fail_on("code_error"))
+        .where(fail_on(_used_code_error()))
         .select("id", "account_code", F.explode(F.array(*[F.lit(n) for n in PREFIX_LENGTHS])).alias("level"))
     )
     keyed = lines.withColumn(

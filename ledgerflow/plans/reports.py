@@ -8,7 +8,6 @@ which forecasts double-count, and what the statements total by month.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +19,11 @@ from ledgerflow.operators.chart import validated_chart
 from ledgerflow.operators.current import latest_versions
 from ledgerflow.operators.filters import past_forecast, select_versions, with_statement
 from ledgerflow.operators.lookup import lookup_exact
+from ledgerflow.operators.reshape import split_measures
 from ledgerflow.operators.union import stack
 from ledgerflow.plans.actuals import labelled_lines, to_ledger_rows
 from ledgerflow.plans.statements import statements, unrouted
-from ledgerflow.schemas import ACTUALS, LEDGER_COLUMNS, PLAN_ENTRY_NAMES, STATEMENT_COLUMNS
+from ledgerflow.schemas import ACTUALS, LEDGER_COLUMNS, PLAN_ENTRY_NAMES, STATEMENT_COLUMNS, STATEMENTS
 from ledgerflow.sources.workbooks import plan_cells
 
 
@@ -85,22 +85,27 @@ def unrouted_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def published_rows(ledger: DataFrame) -> DataFrame:
+    """Rows of all four published statements in one pass over the ledger, amounts
+    split by scenario, with ``statement_table`` naming the table each belongs to."""
+    table = F.coalesce(*[F.when(F.col("statement") == F.lit(label), F.lit(name)) for name, label in STATEMENTS.items()])
+    routed = split_measures(ledger.where(F.col("statement").isin(*STATEMENTS.values())))
+    return routed.select(table.alias("statement_table"), *STATEMENT_COLUMNS)
+
+
 def past_forecast_rows(ledger: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Forecast rows of the published statements dated before ``as_of``, by statement table."""
-    parts = [
-        past_forecast(df, as_of).select(F.lit(table).alias("statement_table"), *STATEMENT_COLUMNS)
-        for table, df in statements(ledger).items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return past_forecast(published_rows(ledger), as_of)
 
 
 def statement_monthly_totals(ledger: DataFrame) -> DataFrame:
     """Totals of the published statements by statement, month and scenario.
 
     A NULL date is its own month. Sums skip NULL amounts and are NULL when
-    there are none. Aggregated with partial (map-side) sums.
+    there are none. One pass over the ledger, aggregated with partial
+    (map-side) sums.
     """
-    rows = stack(*[df for df in statements(ledger).values()])
+    rows = published_rows(ledger)
     return rows.groupBy("statement", F.trunc("date", "month").alias("month"), "version").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum("budget").alias("budget_total"),

@@ -36,6 +36,17 @@ def test_unused_bad_code_does_not_fail(spark):
     assert len(rows) == 1
 
 
+def test_unused_bad_code_does_not_fail_filtered_statements(spark):
+    from ledgerflow.plans.ledger import build_ledger
+    from ledgerflow.plans.statements import statements
+
+    chart, accounts, journal, forecast, budget = golden.frames(spark)
+    extra = spark.createDataFrame([(999, "4O1000", "junk", "x", 1, True)], accounts.schema)
+    ledger = build_ledger(journal, accounts.unionByName(extra), forecast, budget, chart)
+    for df in statements(ledger).values():
+        df.collect()
+
+
 def test_bad_prefix_is_null_when_asked(spark):
     df = spark.createDataFrame([("6A0000",), ("",), ("061000",), ("60",), (None,)], "code string")
     rows = df.select(*[code_prefix("code", n, on_error="null").alias(f"k{n}") for n in (2, 3, 4, 5)]).collect()
