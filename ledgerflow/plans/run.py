@@ -49,7 +49,10 @@ def publish_reporting(
     require_valid_chart(chart)
     replace_table(read_account_templates(templates), target, "accounts")
     ledger = build_ledger(journal, accounts, forecast, budget, chart, as_of=as_of, scale=scale)
-    replace_table(ledger, target, "ledger")
+    # Sorting each task's rows by statement (no shuffle) gives every Parquet
+    # row group a narrow statement range, so each statement read below skips
+    # the row groups of the other statements.
+    replace_table(ledger.sortWithinPartitions("statement", "version"), target, "ledger")
     written = target.read(spark, "ledger").select(*LEDGER_COLUMNS)
     for table, rows in statements(written).items():
         replace_table(rows, target, table)

@@ -73,9 +73,10 @@ class JdbcTarget(Target):
     """Tables of a database reached over JDBC.
 
     Each write drops and recreates the table, inserting rows in batches of
-    ``batch_size``; ``connections`` caps the number of concurrent writers by
-    coalescing the table's partitions first. The driver class must be on the
-    cluster's class path.
+    ``batch_size``; ``connections`` caps the number of concurrent writers.
+    The rows are repartitioned (not coalesced) to that number, so the work
+    that computes them keeps its own parallelism. The JDBC driver must be on
+    the cluster's class path.
     """
 
     url: str
@@ -85,7 +86,7 @@ class JdbcTarget(Target):
 
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         options = {**self.properties, "batchsize": str(self.batch_size), "truncate": "false"}
-        df.coalesce(self.connections).write.jdbc(self.url, name, mode="overwrite", properties=options)
+        df.repartition(self.connections).write.jdbc(self.url, name, mode="overwrite", properties=options)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.jdbc(self.url, name, properties=dict(self.properties))

@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from ledgerflow.session import build_session
 
@@ -52,3 +54,12 @@ def odd():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="ledgerflow-test-")
+
+
+def job_fails(match: str):
+    """Expect a Spark job to fail with ``match`` in its message.
+
+    When several stages fail at once, Spark reports a Java error instead of a
+    converted one, so both kinds are accepted.
+    """
+    return pytest.raises((PySparkException, Py4JJavaError), match=match)

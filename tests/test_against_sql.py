@@ -7,6 +7,7 @@ import pytest
 from ledgerflow import jobs
 from ledgerflow.reference_sql import names, reference_sql
 from tests.compare import assert_same_rows
+from tests.conftest import job_fails
 
 JOBS = [n for n in names() if hasattr(jobs, n)]
 
@@ -22,7 +23,6 @@ def test_job_matches_reference_sql_at_larger_scale(spark, medium, name):
 
 
 def test_classification_fails_on_the_odd_chart(spark, odd):
-    # Several failing stages surface as a Java error rather than a converted one.
-    with pytest.raises(Exception, match="repeats"):
+    with job_fails("repeats"):
         jobs.classified_actuals(spark, odd).collect()
     assert jobs.chart_check(spark, odd).count() > 0

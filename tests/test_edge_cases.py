@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import code_prefix
@@ -12,6 +11,7 @@ from ledgerflow.plans.actuals import classify_actuals
 from ledgerflow.schemas import SHEET_ROWS_SCHEMA
 from ledgerflow.sources import workbooks
 from tests import golden
+from tests.conftest import job_fails
 
 
 def _classify(spark, lines, chart=golden.CHART):
@@ -25,7 +25,7 @@ def _line(code, line_id=1):
 
 @pytest.mark.parametrize("code", ["6A0000", "", "4O1000", "XX-TMP"])
 def test_used_code_without_numeric_prefix_fails(spark, code):
-    with pytest.raises(PySparkException, match="numeric prefix"):
+    with job_fails("numeric prefix"):
         _classify(spark, [_line(code)]).collect()
 
 
@@ -59,7 +59,7 @@ def test_bad_prefix_is_null_when_asked(spark):
 
 def test_prefix_raises_by_default(spark):
     df = spark.createDataFrame([("6A0000",)], "code string")
-    with pytest.raises(PySparkException, match="numeric prefix"):
+    with job_fails("numeric prefix"):
         df.select(code_prefix("code", 2)).collect()
 
 
@@ -84,7 +84,7 @@ def test_labels_are_not_trimmed_or_case_folded(spark):
 
 def test_repeated_chart_key_fails(spark):
     chart = golden.CHART + [golden.CHART[0]]
-    with pytest.raises(PySparkException, match="repeats"):
+    with job_fails("repeats"):
         _classify(spark, [_line("164000")], chart=chart).collect()
 
 
@@ -97,7 +97,7 @@ def test_chart_problems_lists_null_and_repeated_keys(spark):
     assert problems == {16: 3, None: 1}
     with pytest.raises(ValueError, match="repeated"):
         require_valid_chart(chart)
-    with pytest.raises(PySparkException):
+    with job_fails("repeats|NULL account number"):
         validated_chart(chart).collect()
 
 
@@ -108,15 +108,15 @@ def _sheet(spark, header, cells):
 
 def test_month_header_that_is_no_date_fails(spark):
     rows = _sheet(spark, ["ID", "Statement", "AccountNumberPCG", "Description", "Total"], ["F1", "x", "60", "d", "1"])
-    with pytest.raises(PySparkException, match="not a date"):
+    with job_fails("not a date"):
         workbooks.plan_cells(rows).collect()
-    with pytest.raises(PySparkException, match="not a date"):
+    with job_fails("not a date"):
         workbooks.month_headers(rows).collect()
 
 
 def test_plan_cell_that_is_no_number_fails(spark):
     rows = _sheet(spark, ["ID", "Statement", "AccountNumberPCG", "Description", "2025-01-01"], ["F1", "x", "60", "d", "abc"])
-    with pytest.raises(PySparkException, match="not a number"):
+    with job_fails("not a number"):
         workbooks.plan_cells(rows).collect()
 
 
@@ -132,7 +132,7 @@ def test_missing_cells_are_null(spark):
 def test_normalized_names_collide(spark):
     rows = _sheet(spark, ["ID", "id", "AccountNumberPCG"], ["a", "b", "c"])
     cells = workbooks.header_cells(rows)
-    with pytest.raises(PySparkException, match="collide"):
+    with job_fails("collide"):
         workbooks.normalized_headers(cells).collect()
 
 
@@ -155,5 +155,5 @@ def test_date_parsing_is_strict_iso(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     parsed = [r[0] for r in df.select(parse_date("d")).collect()]
     assert [p.isoformat() if p else None for p in parsed] == ["2025-01-05", "2025-01-05"] + [None] * 8
-    with pytest.raises(PySparkException, match="not a date"):
+    with job_fails("not a date"):
         df.select(parse_date(F.col("d"), on_error="raise")).collect()

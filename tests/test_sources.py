@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import PySparkException
 
 from ledgerflow.schemas import EXPORT_ROWS_SCHEMA, SHEET_ROWS_SCHEMA
 from ledgerflow.sources.exports import promote_header, read_account_templates
 from ledgerflow.sources.workbooks import plan_cells, read_sheets
+from tests.conftest import job_fails
 
 
 def test_templates_follow_each_files_header_order(spark):
@@ -31,7 +31,7 @@ def test_templates_follow_each_files_header_order(spark):
 
 def test_template_id_that_is_no_integer_fails(spark):
     rows = [("a.json", 0, ["id", "name", "account_type", "chart_template_id", "code"]), ("a.json", 1, ["x1", "n", "t", "c", "1"])]
-    with pytest.raises(PySparkException, match="not an integer"):
+    with job_fails("not an integer"):
         read_account_templates(spark.createDataFrame(rows, EXPORT_ROWS_SCHEMA)).collect()
 
 
