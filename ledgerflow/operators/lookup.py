@@ -17,8 +17,9 @@ from ledgerflow.functions.codes import code_prefix
 from ledgerflow.functions.labels import first_non_empty, legacy_label_text, replace_literal
 from ledgerflow.schemas import LABELS, PREFIX_LENGTHS
 
-# Largest lookup side, in rows, that is copied to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest lookup side that is copied to every executor: rows, and bytes of data.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Fact rows per task for a key that is split over several tasks.
 DEFAULT_ROWS_PER_TASK = 2_000_000
@@ -28,9 +29,33 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 DEFAULT_HOT_KEYS = 64
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads no more than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame):
+    """Approximate bytes of a row: text and binary by length, nested values by their
+    JSON length, and eight bytes for any other value."""
+    parts = []
+    for field in df.schema.fields:
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0)))
+        elif kind in ("array", "map", "struct"):
+            parts.append(F.coalesce(F.length(F.to_json(F.col(f"`{field.name}`"))), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    return sum(parts[1:], parts[0]) if parts else F.lit(0)
+
+
+def fits_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes`` of data.
+
+    One small job that reads no more than ``max_rows + 1`` rows.
+    """
+    sized = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes"))
+    rows, size = sized.first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def lookup_join(
