@@ -350,6 +350,17 @@ def statement_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.statement_monthly_totals(_ledger_of(Landed(spark, folder)))
 
 
+def statement_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual, forecast and budget totals per statement, category and month, with actual minus budget."""
+    return _reports.statement_variance(_ledger_of(Landed(spark, folder)))
+
+
+def unclassified_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts the chart does not classify, with their line count and balance total."""
+    t = Landed(spark, folder)
+    return _reports.unclassified_accounts(t.erp_accounts, t.move_lines, t.account_chart)
+
+
 def cumulative_debt_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Actual debt movements by month with their running total."""
     return _reports.debt_running_balance(_ledger_of(Landed(spark, folder)))

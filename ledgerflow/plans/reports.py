@@ -21,7 +21,7 @@ from ledgerflow.operators.filters import past_forecast, select_versions, with_st
 from ledgerflow.operators.lookup import lookup_exact
 from ledgerflow.operators.reshape import split_measures
 from ledgerflow.operators.union import stack
-from ledgerflow.plans.actuals import labelled_lines, to_ledger_rows
+from ledgerflow.plans.actuals import classify_accounts, labelled_lines, to_ledger_rows
 from ledgerflow.plans.statements import statements, unrouted
 from ledgerflow.schemas import ACTUALS, LEDGER_COLUMNS, PLAN_ENTRY_NAMES, STATEMENT_COLUMNS, STATEMENTS
 from ledgerflow.sources.workbooks import plan_cells
@@ -113,6 +113,44 @@ def statement_monthly_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def statement_variance(ledger: DataFrame) -> DataFrame:
+    """Actual, forecast and budget totals per statement, category and month, with
+    ``actual_vs_budget`` = actual total minus budget total (a missing side counts as 0).
+
+    Sums skip NULL amounts and are NULL when a scenario has no amount. One pass
+    over the ledger with map-side partial sums.
+    """
+    rows = published_rows(ledger)
+    version = F.col("version")
+    totals = rows.groupBy("statement", "category", F.trunc("date", "month").alias("month")).agg(
+        F.sum(F.when(version == ACTUALS, F.col("actuals_forecast"))).alias("actual_total"),
+        F.sum(F.when(version == "Forecast", F.col("actuals_forecast"))).alias("forecast_total"),
+        F.sum("budget").alias("budget_total"),
+    )
+    variance = F.coalesce(F.col("actual_total"), F.lit(0.0)) - F.coalesce(F.col("budget_total"), F.lit(0.0))
+    return totals.withColumn("actual_vs_budget", variance)
+
+
+def unclassified_accounts(accounts: DataFrame, journal: DataFrame, chart: DataFrame) -> DataFrame:
+    """Accounts whose code matches no chart row at any prefix length, with the number
+    of journal lines using each and their total flipped balance (NULL when unused).
+
+    These are the accounts to add to the chart: their lines reach the ledger
+    with empty labels. Lines are counted with a map-side combined aggregation.
+    """
+    labels = classify_accounts(accounts, validated_chart(chart)).where(~F.col("chart_match"))
+    used = journal.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum(flip_sign("balance")).alias("balance_total")
+    )
+    return labels.join(used, "account_id", "left").select(
+        "account_id",
+        "account_code",
+        "account_name",
+        F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
+        "balance_total",
+    )
+
+
 def debt_running_balance(ledger: DataFrame) -> DataFrame:
     """Actual debt movements by month with their running total.
 
