@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # ISO calendar date, optionally followed by one space and a time of day, which is dropped.
 ISO_DATE = "yyyy-MM-dd[ HH:mm:ss]"
 
+# The same shape as a regular expression: a date, then optionally a valid time of day.
+_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+
 # Name of a wide plan's month column: 'm2025_01' is January 2025.
 _PERIOD_COLUMN = re.compile(r"^m(\d{4})_(\d{2})$")
 
@@ -29,7 +32,13 @@ def parse_date(col: Column | str, pattern: str = ISO_DATE, on_error: str = "null
     if on_error not in ("raise", "null"):
         raise ValueError("on_error must be 'raise' or 'null'")
     col = _col(col)
-    parsed = F.try_to_date(col, pattern)
+    if pattern == ISO_DATE:
+        # Exact shape by pattern match, then Spark's own date cast checks the
+        # calendar day (2025-02-30 gives NULL). Same result as the formatter,
+        # without a formatter call per row.
+        parsed = F.when(col.rlike(_ISO_DATE_TEXT), F.substring(col, 1, 10).try_cast("date"))
+    else:
+        parsed = F.try_to_date(col, pattern)
     if on_error == "null":
         return parsed
     return F.when(col.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("not a date: '"), col, F.lit("'")))).otherwise(parsed)

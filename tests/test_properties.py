@@ -128,3 +128,28 @@ def test_repartitioning_changes_nothing(spark):
     one = build_ledger(journal, accounts, forecast, budget, chart)
     many = build_ledger(journal.repartition(7), accounts.repartition(3), forecast, budget, chart)
     assert sorted(map(tuple, one.collect()), key=repr) == sorted(map(tuple, many.collect()), key=repr)
+
+
+date_texts = st.one_of(
+    st.none(),
+    st.dates().map(lambda d: d.isoformat()),
+    st.builds(
+        lambda y, m, d, t: f"{y:04d}-{m:02d}-{d:02d}{t}",
+        st.integers(0, 9999),
+        st.integers(0, 14),
+        st.integers(0, 33),
+        st.sampled_from(["", " 00:00:00", " 23:59:59", " 24:00:00", " 12:60:00", "T00:00:00", " ", "x"]),
+    ),
+    st.text(alphabet="0123456789-/: an", max_size=20),
+)
+
+
+@SETTINGS
+@given(st.lists(date_texts, min_size=1, max_size=40))
+def test_iso_date_parse_matches_the_formatter(spark, values):
+    from ledgerflow.functions.dates import ISO_DATE, parse_date
+
+    df = spark.createDataFrame([(v,) for v in values], "d string")
+    rows = df.select(parse_date("d"), F.try_to_date("d", ISO_DATE)).collect()
+    for value, row in zip(values, rows):
+        assert row[0] == row[1], value
