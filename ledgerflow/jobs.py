@@ -45,7 +45,7 @@ from ledgerflow.session import shared_dir
 from ledgerflow.sinks.targets import FolderTarget, replace_table
 from ledgerflow.sources import exports as _exports
 from ledgerflow.sources import workbooks as _workbooks
-from ledgerflow.sources.landed import Landed
+from ledgerflow.sources.landed import Landed, table_glob
 from ledgerflow.streaming import classify as _stream
 from ledgerflow.streaming import upsert as _upsert
 
@@ -470,7 +470,7 @@ def classified_actuals_stream(spark: SparkSession, folder: str) -> DataFrame:
     appended once each to a table; returns the table once all landed lines are in."""
     t = Landed(spark, folder)
     area = stream_area(spark, "classified_actuals", folder)
-    lines = _stream.read_lines_stream(spark, folder, file_filter="move_lines.parquet")
+    lines = _stream.read_lines_stream(spark, table_glob(folder, "move_lines"))
     classified = _stream.classify_stream(lines, t.erp_accounts, t.account_chart)
     _stream.start_classify_stream(classified, f"{area}/table", f"{area}/checkpoint").awaitTermination()
     return spark.read.schema(LEDGER_SCHEMA).parquet(f"{area}/table")
@@ -480,7 +480,7 @@ def journal_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Journal lines read as a stream and merged into a current-lines table by id,
     the latest write_date winning; returns the table once all landed lines are in."""
     area = stream_area(spark, "journal_upsert", folder)
-    lines = _stream.read_lines_stream(spark, folder, file_filter="move_lines.parquet")
+    lines = _stream.read_lines_stream(spark, table_glob(folder, "move_lines"))
     _upsert.start_upsert_stream(lines, f"{area}/current_lines", f"{area}/checkpoint").awaitTermination()
     return _upsert.read_current(spark, f"{area}/current_lines")
 

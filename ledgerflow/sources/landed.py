@@ -16,6 +16,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A glob that matches exactly the location of table ``name`` in ``folder``.
+
+    File streams need a folder or a glob; this one matches the table whether
+    it is a single Parquet file or a folder of part files.
+    """
+    path = f"{table_path(folder, name)}"
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read landed table ``name`` from ``folder``."""
     schema = TABLE_SCHEMAS.get(name)

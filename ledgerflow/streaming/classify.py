@@ -19,22 +19,22 @@ from ledgerflow.schemas import MOVE_LINES_SCHEMA
 
 def read_lines_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     *,
     file_filter: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Journal lines landing as Parquet files in ``folder``, as a stream.
+    """Journal lines landing as Parquet files under ``path`` (a folder or a glob), as a stream.
 
     ``file_filter`` keeps only file names matching a glob (for example one
-    table's file in a folder of several tables).
+    table's files in a folder of several tables).
     """
     reader = spark.readStream.schema(MOVE_LINES_SCHEMA)
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def classify_stream(lines: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
