@@ -361,6 +361,18 @@ def unclassified_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.unclassified_accounts(t.erp_accounts, t.move_lines, t.account_chart)
 
 
+def company_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified actuals by company, statement and month."""
+    t = Landed(spark, folder)
+    return _reports.company_statement_totals(t.move_lines, t.erp_accounts, t.account_chart)
+
+
+def posting_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Classified actuals by posting state and statement."""
+    t = Landed(spark, folder)
+    return _reports.posting_state_totals(t.move_lines, t.erp_accounts, t.account_chart)
+
+
 def cumulative_debt_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Actual debt movements by month with their running total."""
     return _reports.debt_running_balance(_ledger_of(Landed(spark, folder)))

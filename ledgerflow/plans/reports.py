@@ -151,6 +151,25 @@ def unclassified_accounts(accounts: DataFrame, journal: DataFrame, chart: DataFr
     )
 
 
+def company_statement_totals(journal: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
+    """Classified actuals by company, statement label and month: line count and flipped
+    balance total. A NULL date is its own month; '' is the label of unclassified lines."""
+    lines = labelled_lines(journal, accounts, chart)
+    return lines.groupBy(
+        "company_id", "statement", F.trunc(parse_date("date"), "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("row_count"), F.sum(flip_sign("balance")).alias("balance_total"))
+
+
+def posting_state_totals(journal: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
+    """Classified actuals by posting state and statement label: line count and flipped
+    balance total. Every state reaches the ledger, so draft and cancelled entries
+    are part of the published statements; this shows how much they weigh."""
+    lines = labelled_lines(journal, accounts, chart)
+    return lines.groupBy("parent_state", "statement").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum(flip_sign("balance")).alias("balance_total")
+    )
+
+
 def debt_running_balance(ledger: DataFrame) -> DataFrame:
     """Actual debt movements by month with their running total.
 
