@@ -38,10 +38,14 @@ def prepare_plan(
     account_code is the account number as text, account_name the sheet's
     description; account_id, debit and credit are NULL. ``keep_match`` adds
     ``chart_match``, true when a chart row has the sheet's account number.
+    A column that is neither an identifier nor a month fails at once.
     """
     if version not in PLAN_ENTRY_NAMES:
         raise ValueError(f"unknown plan scenario: {version!r}")
     periods = period_columns(wide)
+    unexpected = [c for c in wide.columns if c not in PLAN_IDS and c not in periods]
+    if unexpected or not periods:
+        raise ValueError(f"plan sheet columns must be {PLAN_IDS} and months mYYYY_MM; also found {unexpected}")
     if broadcast_chart is None:
         broadcast_chart = fits_broadcast(chart)
     labelled = lookup_chart(

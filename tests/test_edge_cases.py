@@ -157,3 +157,16 @@ def test_date_parsing_is_strict_iso(spark):
     assert [p.isoformat() if p else None for p in parsed] == ["2025-01-05", "2025-01-05"] + [None] * 8
     with job_fails("not a date"):
         df.select(parse_date(F.col("d"), on_error="raise")).collect()
+
+
+def test_plan_sheet_column_that_is_no_month_fails(spark):
+    from ledgerflow.plans.plan_lines import prepare_plan
+    from ledgerflow.schemas import CHART_SCHEMA
+
+    wide = spark.createDataFrame(
+        [("FC1", "Bilan", 70, "Ventes", 1.0, 2.0)],
+        "id string, statement string, account_number_pcg bigint, description string, m2024_01 double, Total double",
+    )
+    chart = spark.createDataFrame(golden.CHART, CHART_SCHEMA)
+    with pytest.raises(ValueError, match="Total"):
+        prepare_plan(wide, chart, "Forecast")
