@@ -1,9 +1,10 @@
 """The reporting run: classify, build the ledger and publish six tables.
 
-The chart is checked before anything is written. The ledger is written first
-and the four statements are read back from the written ledger, so the joins
-run once, later steps read durable files instead of recomputing lineage, and
-an executor lost while writing a statement costs only that statement's tasks.
+The chart is checked before anything is written. The accounts and the ledger
+are written first, side by side; the four statements are then read back from
+the written ledger and written side by side, so the joins run once, later
+steps read durable files instead of recomputing lineage, and an executor lost
+while writing a statement costs only that statement's tasks.
 Every table is replaced, never appended, so a rerun after a stop at any point
 publishes the same tables.
 """
@@ -11,6 +12,7 @@ publishes the same tables.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,18 +49,34 @@ def publish_reporting(
     published table names.
     """
     require_valid_chart(chart)
-    replace_table(read_account_templates(templates), target, "accounts")
     ledger = build_ledger(journal, accounts, forecast, budget, chart, as_of=as_of, scale=scale)
     # Sorting each task's rows by statement (no shuffle) gives every Parquet
     # row group a narrow statement range, so each statement read below skips
     # the row groups of the other statements.
-    replace_table(ledger.sortWithinPartitions("statement", "version"), target, "ledger")
+    _write_all(
+        target,
+        {
+            "accounts": read_account_templates(templates),
+            "ledger": ledger.sortWithinPartitions("statement", "version"),
+        },
+    )
     written = target.read(spark, "ledger").select(*LEDGER_COLUMNS)
-    for table, rows in statements(written).items():
-        replace_table(rows, target, table)
+    _write_all(target, statements(written))
     return {name: name for name in PUBLISHED}
 
 
+def _write_all(target: Target, tables: dict[str, DataFrame]) -> None:
+    """Write independent tables as concurrent Spark jobs; fail if any write fails.
+
+    Each write is its own job, so the cluster runs them side by side instead of
+    idling while one job's last tasks finish.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(replace_table, df, target, name) for name, df in tables.items()]
+    for future in futures:
+        future.result()
+
+
 def published_counts(spark: SparkSession, target: Target, names: tuple[str, ...] = PUBLISHED) -> DataFrame:
     """Row count of each published table, read back from ``target``: table_name, row_count."""
     parts = [
