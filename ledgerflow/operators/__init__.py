@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame operators built from native Spark plans."""
 
-from ledgerflow.operators.chart import chart_problems, require_valid_chart, validated_chart
+from ledgerflow.operators.chart import chart_problems, checked_chart, require_valid_chart, validated_chart
 from ledgerflow.operators.columns import (
     cell_as_number,
     drop_columns,
@@ -33,6 +33,7 @@ from ledgerflow.operators.union import stack
 __all__ = [
     "cell_as_number",
     "chart_problems",
+    "checked_chart",
     "cut_forecast",
     "drop_columns",
     "expand_relation",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import fail_on
+from ledgerflow.operators.lookup import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, row_bytes
 
 
 def chart_problems(chart: DataFrame, key: str = "account_number") -> DataFrame:
@@ -43,4 +44,31 @@ def require_valid_chart(chart: DataFrame, key: str = "account_number", shown: in
     rows = chart_problems(chart, key).limit(shown).collect()
     if rows:
         listed = ", ".join(f"{r[key]} ({r['row_count']} rows)" for r in rows)
-        raise ValueError(f"invalid chart, account numbers NULL or repeated: {listed}")
+        raise ValueError(f"invalid chart: an account number repeats or is NULL: {listed}")
+
+
+def checked_chart(
+    chart: DataFrame,
+    key: str = "account_number",
+    *,
+    max_rows: int | None = None,
+    max_bytes: int | None = None,
+) -> bool:
+    """Check the chart once and say whether it can be broadcast.
+
+    One job counts the rows, the distinct and NULL keys and the bytes of the
+    chart. A repeated or NULL key fails at once, before any job uses the
+    chart, with the offending keys listed. Returns True when the chart fits
+    the broadcast limits of :func:`ledgerflow.operators.lookup.fits_broadcast`.
+    """
+    max_rows = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    max_bytes = DEFAULT_BROADCAST_BYTES if max_bytes is None else max_bytes
+    profile = chart.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.col(key)).alias("keys"),
+        F.count(F.col(key)).alias("filled"),
+        F.sum(row_bytes(chart)).alias("bytes"),
+    ).first()
+    if profile["keys"] != profile["rows"] or profile["filled"] != profile["rows"]:
+        require_valid_chart(chart, key)
+    return profile["rows"] <= max_rows and (profile["bytes"] or 0) <= max_bytes

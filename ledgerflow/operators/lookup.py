@@ -29,7 +29,7 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 DEFAULT_HOT_KEYS = 64
 
 
-def _row_bytes(df: DataFrame):
+def row_bytes(df: DataFrame):
     """Approximate bytes of a row: text and binary by length, nested values by their
     JSON length, and eight bytes for any other value."""
     parts = []
@@ -53,7 +53,7 @@ def fits_broadcast(
 
     One small job that reads no more than ``max_rows + 1`` rows.
     """
-    sized = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(df)).alias("bytes"))
+    sized = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
     rows, size = sized.first()
     return rows <= max_rows and (size or 0) <= max_bytes
 

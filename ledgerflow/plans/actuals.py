@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import flip_sign
 from ledgerflow.functions.codes import code_error, code_prefix, fail_on
 from ledgerflow.functions.dates import parse_date
-from ledgerflow.operators.chart import validated_chart
+from ledgerflow.operators.chart import checked_chart
 from ledgerflow.operators.lookup import (
     any_level_matched,
     chart_side,
@@ -50,8 +50,9 @@ def classify_accounts(
     Columns: account_id, account_name, account_code, code_error (why the code
     cannot be classified, else NULL), chart_match (a chart row matched at some
     level), and the four resolved labels. ``keep_candidates`` also keeps the
-    per-level ``key_<n>`` and ``<label>_<n>`` columns. The chart must be valid;
-    use :func:`ledgerflow.operators.chart.validated_chart`.
+    per-level ``key_<n>`` and ``<label>_<n>`` columns. ``broadcast_chart`` is
+    the result of :func:`ledgerflow.operators.chart.checked_chart`; when None
+    the chart is checked here, and a repeated or NULL key fails at once.
     """
     keyed = accounts.select(
         F.col("id").alias("account_id"),
@@ -61,7 +62,7 @@ def classify_accounts(
         *prefix_key_columns("code", lengths),
     )
     if broadcast_chart is None:
-        broadcast_chart = fits_broadcast(chart)
+        broadcast_chart = checked_chart(chart)
     candidates = lookup_levels(keyed, chart, lengths=lengths, broadcast=broadcast_chart)
     extra = []
     if keep_candidates:
@@ -98,8 +99,8 @@ def labelled_lines(
     if broadcast is None:
         broadcast = fits_broadcast(accounts)
     if broadcast_chart is None:
-        broadcast_chart = fits_broadcast(chart)
-    labels = classify_accounts(accounts, validated_chart(chart), legacy=legacy, broadcast_chart=broadcast_chart)
+        broadcast_chart = checked_chart(chart)
+    labels = classify_accounts(accounts, chart, legacy=legacy, broadcast_chart=broadcast_chart)
     joined = lookup_join(journal, labels, "account_id", broadcast=broadcast).where(fail_on(_used_code_error()))
     return joined.select(
         *journal.columns,
@@ -191,8 +192,7 @@ def prefix_candidates(journal: DataFrame, accounts: DataFrame, chart: DataFrame)
             *[F.when(F.col("level") == n, code_prefix("account_code", n, on_error="null")) for n in PREFIX_LENGTHS]
         ),
     )
-    side = chart_side(validated_chart(chart))
-    found = lookup_chart(keyed, side, "chart_key", "_found", broadcast=fits_broadcast(chart))
+    found = lookup_chart(keyed, chart_side(chart), "chart_key", "_found", broadcast=checked_chart(chart))
     return found.select(
         "id", "account_code", "level", "chart_key", *[F.col(f"{label}_found").alias(label) for label in LABELS]
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.functions.amounts import round_amount
 from ledgerflow.operators.filters import cut_forecast, with_statement
-from ledgerflow.operators.lookup import fits_broadcast
+from ledgerflow.operators.chart import checked_chart
 from ledgerflow.operators.union import stack
 from ledgerflow.plans.actuals import classify_actuals
 from ledgerflow.plans.plan_lines import prepare_plan
@@ -26,7 +26,7 @@ def plan_rows(
 ) -> DataFrame:
     """Forecast and budget sheets as ledger rows, before the statement filter."""
     if broadcast_chart is None:
-        broadcast_chart = fits_broadcast(chart)
+        broadcast_chart = checked_chart(chart)
     options = {"scale": scale, "keep_match": keep_match, "broadcast_chart": broadcast_chart}
     return stack(
         prepare_plan(forecast, chart, FORECAST, **options),
@@ -68,7 +68,7 @@ def build_ledger(
 ) -> DataFrame:
     """The ledger from the landed inputs: journal lines, ERP accounts, both plan
     sheets and the chart. See :func:`combine_ledger` for the options."""
-    broadcast_chart = fits_broadcast(chart)
+    broadcast_chart = checked_chart(chart)
     return combine_ledger(
         classify_actuals(journal, accounts, chart, broadcast_chart=broadcast_chart),
         plan_rows(forecast, budget, chart, broadcast_chart=broadcast_chart),

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import round_amount
-from ledgerflow.operators.chart import validated_chart
-from ledgerflow.operators.lookup import chart_side, fits_broadcast, lookup_chart, lookup_exact
+from ledgerflow.operators.chart import checked_chart
+from ledgerflow.operators.lookup import chart_side, lookup_chart, lookup_exact
 from ledgerflow.operators.reshape import period_columns, unpivot_periods
 from ledgerflow.schemas import LABELS, LEDGER_COLUMNS, PLAN_ENTRY_NAMES
 
@@ -47,10 +47,10 @@ def prepare_plan(
     if unexpected or not periods:
         raise ValueError(f"plan sheet columns must be {PLAN_IDS} and months mYYYY_MM; also found {unexpected}")
     if broadcast_chart is None:
-        broadcast_chart = fits_broadcast(chart)
+        broadcast_chart = checked_chart(chart)
     labelled = lookup_chart(
         wide.select(*PLAN_IDS, *periods).withColumnRenamed("statement", "sheet_statement"),
-        chart_side(validated_chart(chart)),
+        chart_side(chart),
         "account_number_pcg",
         "_chart",
         broadcast=broadcast_chart,
@@ -85,8 +85,9 @@ def wide_plan_with_labels(wide: DataFrame, chart: DataFrame) -> DataFrame:
     chart_columns = (*LABELS, "sorting_key")
     labelled = lookup_exact(
         wide.select("id", "account_number_pcg", F.col("statement").alias("plan_statement")),
-        validated_chart(chart),
+        chart,
         "account_number_pcg",
         labels=chart_columns,
+        broadcast=checked_chart(chart),
     )
     return labelled.select("id", "account_number_pcg", "plan_statement", *chart_columns)

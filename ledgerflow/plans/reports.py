@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import flip_sign
 from ledgerflow.functions.codes import code_error
 from ledgerflow.functions.dates import parse_date
-from ledgerflow.operators.chart import validated_chart
+from ledgerflow.operators.chart import checked_chart
 from ledgerflow.operators.current import latest_versions
 from ledgerflow.operators.filters import past_forecast, select_versions, with_statement
 from ledgerflow.operators.lookup import lookup_exact
@@ -138,7 +138,7 @@ def unclassified_accounts(accounts: DataFrame, journal: DataFrame, chart: DataFr
     These are the accounts to add to the chart: their lines reach the ledger
     with empty labels. Lines are counted with a map-side combined aggregation.
     """
-    labels = classify_accounts(accounts, validated_chart(chart)).where(~F.col("chart_match"))
+    labels = classify_accounts(accounts, chart).where(~F.col("chart_match"))
     used = journal.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum(flip_sign("balance")).alias("balance_total")
     )
@@ -196,7 +196,7 @@ def workbook_plan_lines(sheet_rows: DataFrame, chart: DataFrame) -> DataFrame:
     cells = plan_cells(sheet_rows).withColumn(
         "account_number", F.when(F.col("account_code").rlike("^[0-9]+$"), F.col("account_code").cast("long"))
     )
-    labelled = lookup_exact(cells, validated_chart(chart), "account_number")
+    labelled = lookup_exact(cells, chart, "account_number", broadcast=checked_chart(chart))
     values = {
         "name": F.coalesce(*[F.when(F.col("version") == v, F.lit(n)) for v, n in PLAN_ENTRY_NAMES.items()]),
         "account_id": F.lit(None).cast("long"),

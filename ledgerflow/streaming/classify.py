@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerflow.operators.chart import checked_chart
 from ledgerflow.operators.lookup import fits_broadcast
 from ledgerflow.plans.actuals import classify_actuals
 from ledgerflow.schemas import MOVE_LINES_SCHEMA
@@ -40,11 +41,11 @@ def read_lines_stream(
 def classify_stream(lines: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
     """Classified actuals of a stream of journal lines; the accounts and chart are static.
 
-    The static sides are sized once when the stream is defined: broadcast when
-    small, otherwise a plain stream-static join.
+    The static sides are checked and sized once when the stream is defined:
+    broadcast when small, otherwise a plain stream-static join.
     """
     return classify_actuals(
-        lines, accounts, chart, broadcast=fits_broadcast(accounts), broadcast_chart=fits_broadcast(chart)
+        lines, accounts, chart, broadcast=fits_broadcast(accounts), broadcast_chart=checked_chart(chart)
     )
 
 

@@ -60,6 +60,7 @@ def job_fails(match: str):
     """Expect a Spark job to fail with ``match`` in its message.
 
     When several stages fail at once, Spark reports a Java error instead of a
-    converted one, so both kinds are accepted.
+    converted one, so both kinds are accepted; checks that run before any job
+    (such as the chart check) raise ValueError.
     """
-    return pytest.raises((PySparkException, Py4JJavaError), match=match)
+    return pytest.raises((PySparkException, Py4JJavaError, ValueError), match=match)

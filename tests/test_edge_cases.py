@@ -95,7 +95,7 @@ def test_chart_problems_lists_null_and_repeated_keys(spark):
     chart = spark.createDataFrame(rows, CHART_SCHEMA)
     problems = {r["account_number"]: r["row_count"] for r in chart_problems(chart).collect()}
     assert problems == {16: 3, None: 1}
-    with pytest.raises(ValueError, match="repeated"):
+    with pytest.raises(ValueError, match="repeats"):
         require_valid_chart(chart)
     with job_fails("repeats|NULL account number"):
         validated_chart(chart).collect()

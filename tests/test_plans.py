@@ -19,10 +19,7 @@ def test_classification_broadcasts_and_never_shuffles_the_journal(spark, small):
     assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # The only shuffle is the chart's own key check, below a broadcast.
-    for line in plan.splitlines():
-        if "Exchange hashpartitioning" in line:
-            assert "account_number" in line
+    assert "Exchange hashpartitioning" not in plan, "nothing in the classification may shuffle"
 
 
 def test_scans_read_only_needed_columns(spark, small):

@@ -79,7 +79,7 @@ def test_reporting_run_rejects_a_bad_chart_before_writing(spark, scratch):
     _, accounts, journal, forecast, budget = golden.frames(spark)
     chart = spark.createDataFrame(golden.CHART + [golden.CHART[0]], CHART_SCHEMA)
     target = FolderTarget(scratch)
-    with pytest.raises(ValueError, match="repeated"):
+    with pytest.raises(ValueError, match="repeats"):
         publish_reporting(
             spark, target, chart=chart, journal=journal, accounts=accounts, forecast=forecast, budget=budget,
             templates=_templates(spark),
