@@ -1,6 +1,12 @@
 """DataFrame-to-DataFrame operators built from native Spark plans."""
 
-from ledgerflow.operators.chart import chart_problems, checked_chart, require_valid_chart, validated_chart
+from ledgerflow.operators.chart import (
+    chart_problems,
+    checked_chart,
+    checked_inputs,
+    require_valid_chart,
+    validated_chart,
+)
 from ledgerflow.operators.columns import (
     cell_as_number,
     drop_columns,
@@ -34,6 +40,7 @@ __all__ = [
     "cell_as_number",
     "chart_problems",
     "checked_chart",
+    "checked_inputs",
     "cut_forecast",
     "drop_columns",
     "expand_relation",

@@ -6,6 +6,8 @@ one is rejected rather than used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,14 +63,46 @@ def checked_chart(
     chart, with the offending keys listed. Returns True when the chart fits
     the broadcast limits of :func:`ledgerflow.operators.lookup.fits_broadcast`.
     """
+    return checked_inputs(chart, key=key, max_rows=max_rows, max_bytes=max_bytes)[0]
+
+
+def checked_inputs(
+    chart: DataFrame,
+    *lookups: DataFrame,
+    key: str = "account_number",
+    max_rows: int | None = None,
+    max_bytes: int | None = None,
+) -> tuple[bool, ...]:
+    """Check the chart and size it and every other lookup side, in one Spark job.
+
+    Returns one broadcast decision per input, the chart's first. The chart is
+    profiled whole (rows, distinct and NULL keys, bytes) and fails at once on
+    a repeated or NULL key; each other input reads at most ``max_rows + 1``
+    rows, as in :func:`ledgerflow.operators.lookup.fits_broadcast`.
+    """
     max_rows = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
     max_bytes = DEFAULT_BROADCAST_BYTES if max_bytes is None else max_bytes
-    profile = chart.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.col(key)).alias("keys"),
-        F.count(F.col(key)).alias("filled"),
-        F.sum(row_bytes(chart)).alias("bytes"),
-    ).first()
-    if profile["keys"] != profile["rows"] or profile["filled"] != profile["rows"]:
+    parts = [
+        chart.agg(
+            F.lit(0).alias("input"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.col(key)).alias("keys"),
+            F.count(F.col(key)).alias("filled"),
+            F.sum(row_bytes(chart)).alias("bytes"),
+        )
+    ]
+    for i, df in enumerate(lookups, start=1):
+        rows = F.count(F.lit(1))
+        parts.append(
+            df.limit(max_rows + 1).agg(
+                F.lit(i).alias("input"), rows.alias("rows"), rows.alias("keys"), rows.alias("filled"),
+                F.sum(row_bytes(df)).alias("bytes"),
+            )
+        )
+    profiles = {r["input"]: r for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    head = profiles[0]
+    if head["keys"] != head["rows"] or head["filled"] != head["rows"]:
         require_valid_chart(chart, key)
-    return profile["rows"] <= max_rows and (profile["bytes"] or 0) <= max_bytes
+    return tuple(
+        profiles[i]["rows"] <= max_rows and (profiles[i]["bytes"] or 0) <= max_bytes for i in range(len(lookups) + 1)
+    )

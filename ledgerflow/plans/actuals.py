@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import flip_sign
 from ledgerflow.functions.codes import code_error, code_prefix, fail_on
 from ledgerflow.functions.dates import parse_date
-from ledgerflow.operators.chart import checked_chart
+from ledgerflow.operators.chart import checked_chart, checked_inputs
 from ledgerflow.operators.lookup import (
     any_level_matched,
     chart_side,
@@ -96,6 +96,8 @@ def labelled_lines(
     ``broadcast_chart`` say whether the accounts and the chart are shipped to
     every executor; None checks their row counts.
     """
+    if broadcast_chart is None and broadcast is None:
+        broadcast_chart, broadcast = checked_inputs(chart, accounts)
     if broadcast is None:
         broadcast = fits_broadcast(accounts)
     if broadcast_chart is None:

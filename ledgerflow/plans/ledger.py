@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.functions.amounts import round_amount
 from ledgerflow.operators.filters import cut_forecast, with_statement
-from ledgerflow.operators.chart import checked_chart
+from ledgerflow.operators.chart import checked_chart, checked_inputs
 from ledgerflow.operators.union import stack
 from ledgerflow.plans.actuals import classify_actuals
 from ledgerflow.plans.plan_lines import prepare_plan
@@ -68,9 +68,9 @@ def build_ledger(
 ) -> DataFrame:
     """The ledger from the landed inputs: journal lines, ERP accounts, both plan
     sheets and the chart. See :func:`combine_ledger` for the options."""
-    broadcast_chart = checked_chart(chart)
+    broadcast_chart, broadcast_accounts = checked_inputs(chart, accounts)
     return combine_ledger(
-        classify_actuals(journal, accounts, chart, broadcast_chart=broadcast_chart),
+        classify_actuals(journal, accounts, chart, broadcast=broadcast_accounts, broadcast_chart=broadcast_chart),
         plan_rows(forecast, budget, chart, broadcast_chart=broadcast_chart),
         as_of=as_of,
         scale=scale,

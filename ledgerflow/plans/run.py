@@ -18,7 +18,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.chart import require_valid_chart
 from ledgerflow.plans.ledger import build_ledger
 from ledgerflow.plans.statements import statements
 from ledgerflow.schemas import LEDGER_COLUMNS
@@ -48,7 +47,8 @@ def publish_reporting(
     past forecasts from the ledger; ``scale`` rounds plan amounts. Returns the
     published table names.
     """
-    require_valid_chart(chart)
+    # Building the ledger checks the chart at once: a repeated or NULL key
+    # fails here, before the first write below.
     ledger = build_ledger(journal, accounts, forecast, budget, chart, as_of=as_of, scale=scale)
     # Sorting each task's rows by statement (no shuffle) gives every Parquet
     # row group a narrow statement range, so each statement read below skips

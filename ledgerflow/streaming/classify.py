@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.chart import checked_chart
-from ledgerflow.operators.lookup import fits_broadcast
+from ledgerflow.operators.chart import checked_inputs
 from ledgerflow.plans.actuals import classify_actuals
 from ledgerflow.schemas import MOVE_LINES_SCHEMA
 
@@ -44,9 +43,8 @@ def classify_stream(lines: DataFrame, accounts: DataFrame, chart: DataFrame) ->
     The static sides are checked and sized once when the stream is defined:
     broadcast when small, otherwise a plain stream-static join.
     """
-    return classify_actuals(
-        lines, accounts, chart, broadcast=fits_broadcast(accounts), broadcast_chart=checked_chart(chart)
-    )
+    broadcast_chart, broadcast = checked_inputs(chart, accounts)
+    return classify_actuals(lines, accounts, chart, broadcast=broadcast, broadcast_chart=broadcast_chart)
 
 
 def start_classify_stream(
