@@ -31,8 +31,9 @@ def chart_problems(chart: DataFrame, key: str = "account_number") -> DataFrame:
 def validated_chart(chart: DataFrame, key: str = "account_number") -> DataFrame:
     """The chart, failing the job when it is used if a key repeats or is NULL.
 
-    The check runs inside the plan that reads the chart, so any job built on
-    the result fails instead of multiplying rows.
+    A lazy alternative to :func:`checked_chart`: the check runs inside the
+    plan that reads the chart (a window over the key), so a job built on the
+    result fails instead of multiplying rows, without an action up front.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
     problem = F.when(F.col(key).isNull(), F.lit("chart has a NULL account number")).when(

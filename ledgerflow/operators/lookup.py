@@ -1,8 +1,8 @@
 """Dimension lookups: left joins that keep every fact row.
 
 Every lookup side here has a unique key, so a fact row gets at most one match.
-A lookup side is broadcast only after its row count is checked against a
-limit; beyond the limit the join shuffles both sides, and keys that hold many
+A lookup side is broadcast only after its rows and bytes are checked against
+limits; beyond them the join shuffles both sides, and keys that hold many
 fact rows are spread over several tasks by salting.
 """
 

@@ -94,7 +94,8 @@ def labelled_lines(
     matches nothing). Fails the job if a line uses an account whose code has no
     numeric prefix, or if a chart key repeats. ``broadcast`` and
     ``broadcast_chart`` say whether the accounts and the chart are shipped to
-    every executor; None checks their row counts.
+    every executor; when both are None, one job checks the chart and sizes
+    both (see :func:`ledgerflow.operators.chart.checked_inputs`).
     """
     if broadcast_chart is None and broadcast is None:
         broadcast_chart, broadcast = checked_inputs(chart, accounts)
