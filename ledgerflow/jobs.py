@@ -373,6 +373,11 @@ def posting_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.posting_state_totals(t.move_lines, t.erp_accounts, t.account_chart)
 
 
+def category_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly and year-to-date totals per statement, category and scenario."""
+    return _reports.category_year_to_date(_ledger_of(Landed(spark, folder)))
+
+
 def cumulative_debt_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Actual debt movements by month with their running total."""
     return _reports.debt_running_balance(_ledger_of(Landed(spark, folder)))

@@ -170,6 +170,26 @@ def posting_state_totals(journal: DataFrame, accounts: DataFrame, chart: DataFra
     )
 
 
+def category_year_to_date(ledger: DataFrame) -> DataFrame:
+    """Monthly totals per statement, category and scenario with the year-to-date total.
+
+    The amount of a row is its budget or actuals_forecast, whichever its
+    scenario fills. Rows without a date are left out. The ledger is first
+    summed per month (map-side partial sums); the running sum is a window per
+    statement, category, scenario and year, so each window group holds at
+    most twelve rows.
+    """
+    monthly = (
+        published_rows(ledger)
+        .where(F.col("date").isNotNull())
+        .groupBy("statement", "category", "version", F.trunc("date", "month").alias("month"))
+        .agg(F.sum(F.coalesce(F.col("budget"), F.col("actuals_forecast"))).alias("month_total"))
+    )
+    year = Window.partitionBy("statement", "category", "version", F.year("month")).orderBy("month")
+    running = year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("year_to_date", F.sum("month_total").over(running))
+
+
 def debt_running_balance(ledger: DataFrame) -> DataFrame:
     """Actual debt movements by month with their running total.
 

@@ -33,3 +33,20 @@ def test_size_check(spark):
     df = spark.range(10)
     assert fits_broadcast(df, 10)
     assert not fits_broadcast(df, 9)
+
+
+def test_one_job_checks_the_chart_and_sizes_every_input(spark):
+    import pytest
+
+    from ledgerflow.operators.chart import checked_inputs
+    from ledgerflow.schemas import CHART_SCHEMA
+    from tests import golden
+
+    chart = spark.createDataFrame(golden.CHART, CHART_SCHEMA)
+    big = spark.range(50).withColumnRenamed("id", "account_id")
+    assert checked_inputs(chart, big) == (True, True)
+    assert checked_inputs(chart, big, max_rows=20) == (True, False)
+    assert checked_inputs(chart, big, max_bytes=100) == (False, False)
+    repeated = spark.createDataFrame(golden.CHART + golden.CHART[:1], CHART_SCHEMA)
+    with pytest.raises(ValueError, match="repeats"):
+        checked_inputs(repeated, big)
