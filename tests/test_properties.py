@@ -150,6 +150,7 @@ def test_iso_date_parse_matches_the_formatter(spark, values):
     from ledgerflow.functions.dates import ISO_DATE, parse_date
 
     df = spark.createDataFrame([(v,) for v in values], "d string")
-    rows = df.select(parse_date("d"), F.try_to_date("d", ISO_DATE)).collect()
-    for value, row in zip(values, rows):
-        assert row[0] == row[1], value
+    # Compared inside Spark: year 0 is a valid Spark date but not a Python one.
+    same = df.select(parse_date("d").eqNullSafe(F.try_to_date("d", ISO_DATE))).collect()
+    for value, row in zip(values, same):
+        assert row[0], value
