@@ -26,3 +26,35 @@ def test_classification_fails_on_the_odd_chart(spark, odd):
     with job_fails("repeats"):
         jobs.classified_actuals(spark, odd).collect()
     assert jobs.chart_check(spark, odd).count() > 0
+
+
+# Jobs that do not look up the chart run on the odd tables too, where the chart
+# repeats keys and other tables hold NULLs, repeated rows and repeated keys.
+CHART_FREE = [
+    "account_prefixes",
+    "flip_sign",
+    "parse_date_lenient",
+    "journal_bad_dates",
+    "scan_journal_lines",
+    "expand_account_relation",
+    "scan_account_templates",
+    "promote_header",
+    "scan_workbook_sheet",
+    "cast_columns",
+    "normalize_names",
+    "parse_period_strict",
+    "union_plans",
+    "unpivot_periods",
+    "round_amount",
+    "first_non_empty",
+    "replace_in_labels",
+    "preview_rows",
+    "chart_check",
+    "account_code_errors",
+    "journal_upsert",
+]
+
+
+@pytest.mark.parametrize("name", CHART_FREE)
+def test_job_matches_reference_sql_on_odd_tables(spark, odd, name):
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
