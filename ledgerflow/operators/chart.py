@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import fail_on
-from ledgerflow.operators.lookup import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, row_bytes
+from ledgerflow.operators.lookup import broadcast_limits, row_bytes
 
 
 def chart_problems(chart: DataFrame, key: str = "account_number") -> DataFrame:
@@ -81,8 +81,9 @@ def checked_inputs(
     a repeated or NULL key; each other input reads at most ``max_rows + 1``
     rows, as in :func:`ledgerflow.operators.lookup.fits_broadcast`.
     """
-    max_rows = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
-    max_bytes = DEFAULT_BROADCAST_BYTES if max_bytes is None else max_bytes
+    session_rows, session_bytes = broadcast_limits(chart.sparkSession)
+    max_rows = session_rows if max_rows is None else max_rows
+    max_bytes = session_bytes if max_bytes is None else max_bytes
     parts = [
         chart.agg(
             F.lit(0).alias("input"),

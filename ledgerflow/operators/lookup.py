@@ -18,8 +18,11 @@ from ledgerflow.functions.labels import first_non_empty, legacy_label_text, repl
 from ledgerflow.schemas import LABELS, PREFIX_LENGTHS
 
 # Largest lookup side that is copied to every executor: rows, and bytes of data.
+# A session may set other limits with the keys below.
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_ROWS_KEY = "ledgerflow.broadcast.maxRows"
+MAX_BYTES_KEY = "ledgerflow.broadcast.maxBytes"
 
 # Fact rows per task for a key that is split over several tasks.
 DEFAULT_ROWS_PER_TASK = 2_000_000
@@ -44,15 +47,29 @@ def row_bytes(df: DataFrame):
     return sum(parts[1:], parts[0]) if parts else F.lit(0)
 
 
+def broadcast_limits(spark) -> tuple[int, int]:
+    """The session's broadcast limits: (rows, bytes)."""
+    rows = spark.conf.get(MAX_ROWS_KEY, None)
+    size = spark.conf.get(MAX_BYTES_KEY, None)
+    return (
+        DEFAULT_BROADCAST_ROWS if rows is None else int(rows),
+        DEFAULT_BROADCAST_BYTES if size is None else int(size),
+    )
+
+
 def fits_broadcast(
     df: DataFrame,
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    max_rows: int | None = None,
+    max_bytes: int | None = None,
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes`` of data.
 
-    One small job that reads no more than ``max_rows + 1`` rows.
+    Limits default to the session's (:func:`broadcast_limits`). One small job
+    that reads no more than ``max_rows + 1`` rows.
     """
+    session_rows, session_bytes = broadcast_limits(df.sparkSession)
+    max_rows = session_rows if max_rows is None else max_rows
+    max_bytes = session_bytes if max_bytes is None else max_bytes
     sized = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
     rows, size = sized.first()
     return rows <= max_rows and (size or 0) <= max_bytes
@@ -64,7 +81,7 @@ def lookup_join(
     key: str,
     *,
     broadcast: bool | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     hot_keys: int = DEFAULT_HOT_KEYS,
 ) -> DataFrame:
