@@ -378,6 +378,11 @@ def category_year_to_date(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.category_year_to_date(_ledger_of(Landed(spark, folder)))
 
 
+def category_prior_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date totals per statement, category and scenario beside the prior year's."""
+    return _reports.category_prior_year(_ledger_of(Landed(spark, folder)))
+
+
 def cumulative_debt_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Actual debt movements by month with their running total."""
     return _reports.debt_running_balance(_ledger_of(Landed(spark, folder)))

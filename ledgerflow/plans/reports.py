@@ -190,6 +190,28 @@ def category_year_to_date(ledger: DataFrame) -> DataFrame:
     return monthly.withColumn("year_to_date", F.sum("month_total").over(running))
 
 
+def category_prior_year(ledger: DataFrame) -> DataFrame:
+    """Year-to-date totals per statement, category and scenario beside those of a year earlier.
+
+    Each row of :func:`category_year_to_date` gains the year-to-date total of
+    the same calendar month one year before (NULL where that month has no
+    row) and the change between the two. The prior value comes from a range
+    window over the already aggregated monthly rows, partitioned by statement,
+    category, scenario and calendar month and ordered by year, whose frame is
+    exactly the previous year: no self-join, so the ledger is aggregated once.
+    """
+    year_to_date = category_year_to_date(ledger)
+    same_month = (
+        Window.partitionBy("statement", "category", "version", F.month("month"))
+        .orderBy(F.year("month"))
+        .rangeBetween(-1, -1)
+    )
+    prior = F.sum("year_to_date").over(same_month)
+    return year_to_date.withColumn("prior_year_to_date", prior).withColumn(
+        "year_to_date_change", F.col("year_to_date") - F.col("prior_year_to_date")
+    )
+
+
 def debt_running_balance(ledger: DataFrame) -> DataFrame:
     """Actual debt movements by month with their running total.
 
