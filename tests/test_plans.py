@@ -41,3 +41,11 @@ def test_large_account_table_takes_the_salted_path(spark, small):
     plan = _plan(df)
     assert "_salt" in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_prior_year_adds_no_join_to_the_year_to_date_plan(spark, small):
+    year_to_date = _plan(jobs.category_year_to_date(spark, small))
+    prior_year = _plan(jobs.category_prior_year(spark, small))
+    for join in ("BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin", "BroadcastNestedLoopJoin"):
+        assert prior_year.count(join) == year_to_date.count(join), join
+    assert prior_year.count("Scan parquet") == year_to_date.count("Scan parquet")
