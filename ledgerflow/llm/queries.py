@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import credentials, language, mixing, repetition, tag_paths
+from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.texts import scratch_path
 from ledgerflow.llm.token_files import token_index, write_token_files
 from ledgerflow.sources.landed import read_table
@@ -52,3 +53,8 @@ def tokenized(documents: DataFrame) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_token_files(documents, path, tokenizer)
     return token_index(spark, path)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and which one of each group to keep."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
