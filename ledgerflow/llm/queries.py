@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import credentials, language, mixing, repetition, tag_paths
+from ledgerflow.llm.decontamination import find_leaks
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.texts import scratch_path
 from ledgerflow.llm.token_files import token_index, write_token_files
@@ -58,3 +59,8 @@ def tokenized(documents: DataFrame) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, and which one of each group to keep."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain, exactly or nearly."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
