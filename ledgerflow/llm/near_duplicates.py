@@ -18,6 +18,7 @@ from xxhash import xxh3_128_digest
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.shingles import shingle_set, similarity_at_least
 from ledgerflow.llm.texts import map_texts, written
+from ledgerflow.operators.lookup import fits_broadcast
 
 SKETCH = 32
 # Of the values in a sketch, the share that two similar texts have in common at the least. At a
@@ -68,6 +69,8 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, perce
     )
     likely = written(likely, "likely-pairs")
     needed = likely.select(F.col("a").alias("id")).unionByName(likely.select(F.col("b").alias("id"))).distinct()
+    if fits_broadcast(needed):  # else the texts have to be shuffled
+        needed = F.broadcast(needed)
     sets = map_texts(documents.join(needed, "id", "left_semi"), lambda texts: {"shingles": [shingle_set(t).tobytes() for t in texts]}, "shingles binary")
     sets = written(sets, "shingle-sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"set_{name}"))
@@ -101,7 +104,7 @@ def _by_rarest_shingles(members: DataFrame, documents: DataFrame, percent: int)
     hundredths that ``percent`` leaves of either. The places of that shingle bound what the sets can
     have in common, so a text that has too many shingles of its own meets no other.
     """
-    texts = documents.join(members, "id")
+    texts = documents.join(F.broadcast(members) if fits_broadcast(members) else members, "id")
     sets = map_texts(texts, lambda texts: {"shingles": [shingle_set(t).view(np.int64) for t in texts]}, "shingles array<long>")
     values = written(sets, "crowded-sets").select("id", "component", F.explode("shingles").alias("value"))
     counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
@@ -141,7 +144,8 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     links = lists.sparkSession.createDataFrame([], "a long, b long")
     placed, apart, turn = lists.withColumn("component", F.col("id")), math.inf, 0
     while True:
-        pivot = F.min_by(F.struct(F.col("id").alias("a"), F.col("component").alias("of_a")), F.xxhash64(F.lit(turn), "id", "value"))
+        order = F.xxhash64(F.lit(turn), "id", "value") if turn else F.col("id")
+        pivot = F.min_by(F.struct(F.col("id").alias("a"), F.col("component").alias("of_a")), order)
         star = placed.join(placed.groupBy("value").agg(pivot.alias("pivot")), "value").select("pivot.*", F.col("id").alias("b"), F.col("component").alias("of_b"))
         links = links.unionByName(_confirmed(_across(star), classes, documents, percent))
         groups = written(connected_components(links), "groups")
