@@ -9,6 +9,7 @@ written beside them.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -38,7 +39,9 @@ class Encoder:
     Strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, end_id: int, max_remembered: int = 200_000):
+    def __init__(self, path: str, end_id: int, max_remembered: int = 600_000):
+        # Spark runs a worker for each core; threads of the tokenizer would only get in their way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -64,14 +67,14 @@ class Encoder:
         split = [(_BETWEEN_WORDS.split(t) if _IN_RUN.search(t) else t.split(" ")) for t in texts]
         firsts = self._ids([words[0] for words in split])
         rest = [words[1:] for words in split]
-        needed = set(chain.from_iterable(rest))
-        new = needed - self.words.keys()
-        if len(self.words) + len(new) > self.max_remembered:
-            self.words.clear()
-            new = needed
-        new = list(new)
-        self.words.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        return [b"".join([first, *map(self.words.__getitem__, words), self.end]) for first, words in zip(firsts, rest, strict=True)]
+        new = list(set(chain.from_iterable(rest)) - self.words.keys())
+        found = dict(zip(new, self._ids([" " + w for w in new]), strict=True))
+        known = self.words
+        if len(known) + len(new) <= self.max_remembered:
+            known.update(found)
+        else:  # frequent words came early and stay; rare ones are encoded when they come
+            known = {w: known.get(w) or found[w] for w in set(chain.from_iterable(rest))}
+        return [b"".join([first, *map(known.__getitem__, words), self.end]) for first, words in zip(firsts, rest, strict=True)]
 
 
 @cache
