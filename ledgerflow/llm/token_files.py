@@ -39,7 +39,7 @@ class Encoder:
     Strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, end_id: int, max_remembered: int = 600_000):
+    def __init__(self, path: str, end_id: int, max_remembered: int = 1_000_000):
         # Spark runs a worker for each core; threads of the tokenizer would only get in their way.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -64,16 +64,20 @@ class Encoder:
         texts = [t or "" for t in texts]
         if not self.by_word:
             return [ids + self.end for ids in self._ids(texts)]
-        split = [(_BETWEEN_WORDS.split(t) if _IN_RUN.search(t) else t.split(" ")) for t in texts]
+        split = [t.split(" ") for t in texts]
+        distinct = set(chain.from_iterable(words[1:] for words in split))
+        if any(not w or w[0].isspace() for w in distinct):
+            split = [_BETWEEN_WORDS.split(t) if _IN_RUN.search(t) else words for t, words in zip(texts, split, strict=True)]
+            distinct = set(chain.from_iterable(words[1:] for words in split))
         firsts = self._ids([words[0] for words in split])
         rest = [words[1:] for words in split]
-        new = list(set(chain.from_iterable(rest)) - self.words.keys())
+        new = list(distinct - self.words.keys())
         found = dict(zip(new, self._ids([" " + w for w in new]), strict=True))
         known = self.words
         if len(known) + len(new) <= self.max_remembered:
             known.update(found)
         else:  # frequent words came early and stay; rare ones are encoded when they come
-            known = {w: known.get(w) or found[w] for w in set(chain.from_iterable(rest))}
+            known = {w: known.get(w) or found[w] for w in distinct}
         return [b"".join([first, *map(known.__getitem__, words), self.end]) for first, words in zip(firsts, rest, strict=True)]
 
 
@@ -118,7 +122,8 @@ def write_token_files(
         return {"ids": [x.astype(np.uint16).tobytes() for x in ids]}
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    tokens = written(map_texts(rows, encode, "ids binary"), "token-ids")
+    # Large lots of text repeat more of their words.
+    tokens = written(map_texts(rows, encode, "ids binary", max_chars=8_000_000), "token-ids")
     lengths = code_lengths(_count_ids(tokens))
     code = documents.sparkSession.sparkContext.broadcast(HuffmanCode(lengths))
 
