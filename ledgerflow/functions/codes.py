@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A prefix is usable only when every character it takes is an ASCII digit.
-_DIGITS = "^[0-9]+$"
+# A prefix is usable only when every character it takes is an ASCII digit. ($ would let a
+# final line feed pass.)
+_DIGITS = r"^[0-9]+\z"
 
 # Number of leading characters that must be digits for a code to be classified.
 CHECKED_WIDTH = 5

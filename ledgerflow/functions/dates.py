@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ISO_DATE = "yyyy-MM-dd[ HH:mm:ss]"
 
 # The same shape as a regular expression: a date, then optionally a valid time of day.
-_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+_ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 # Name of a wide plan's month column: 'm2025_01' is January 2025.
 _PERIOD_COLUMN = re.compile(r"^m(\d{4})_(\d{2})$")

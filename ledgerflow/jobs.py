@@ -20,6 +20,7 @@ from ledgerflow.functions import labels as _labels
 from ledgerflow.functions.codes import code_prefix
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.operators import columns as _columns
+from ledgerflow.operators import current as _current
 from ledgerflow.operators import reshape as _reshape
 from ledgerflow.operators.chart import chart_problems
 from ledgerflow.operators.filters import cut_forecast, select_statement, select_versions, with_statement
@@ -59,13 +60,14 @@ def stream_area(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/ledgerflow/streams/{job}-{digest}"
 
 
-def tables_target(spark: SparkSession, area: str = "tables") -> FolderTarget:
-    """Folder target under the session's shared folder."""
-    return FolderTarget(f"{shared_dir(spark)}/ledgerflow/{area}")
+def tables_target(spark: SparkSession, source: str, area: str = "tables") -> FolderTarget:
+    """Folder target under the session's shared folder, one per source folder."""
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return FolderTarget(f"{shared_dir(spark)}/ledgerflow/{area}-{digest}")
 
 
-def _published(spark: SparkSession, df: DataFrame, name: str, area: str = "tables") -> DataFrame:
-    target = tables_target(spark, area)
+def _published(spark: SparkSession, folder: str, df: DataFrame, name: str, area: str = "tables") -> DataFrame:
+    target = tables_target(spark, folder, area)
     replace_table(df, target, name)
     return target.read(spark, name).select(*df.columns)
 
@@ -222,7 +224,7 @@ def dropped_plan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Plan rows without a chart statement, written to a quarantine table, with the reason."""
     t = Landed(spark, folder)
     plans = _ledger.plan_rows(t.forecast_plan, t.budget_plan, t.account_chart, keep_match=True)
-    return _published(spark, _reports.dropped_plan_lines(plans), "quarantine_plan_lines", "quarantine")
+    return _published(spark, folder, _reports.dropped_plan_lines(plans), "quarantine_plan_lines", "quarantine")
 
 
 def tag_scenario(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +270,7 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Classified actuals and plan rows with a chart statement, written as table ledger."""
-    return _published(spark, _ledger_of(Landed(spark, folder)), "ledger")
+    return _published(spark, folder, _ledger_of(Landed(spark, folder)), "ledger")
 
 
 def union_fill_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,7 +308,7 @@ def split_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def _statement(spark: SparkSession, folder: str, table: str) -> DataFrame:
     rows = _statements.statements(_ledger_of(Landed(spark, folder)))[table]
-    return _published(spark, rows, table)
+    return _published(spark, folder, rows, table)
 
 
 def profit_and_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,6 +352,20 @@ def statement_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.statement_monthly_totals(_ledger_of(Landed(spark, folder)))
 
 
+def current_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Statement totals by month and scenario, each journal line counted once in its latest version."""
+    t = Landed(spark, folder)
+    lines = _current.latest_versions(t.move_lines)
+    ledger = _ledger.build_ledger(lines, t.erp_accounts, t.forecast_plan, t.budget_plan, t.account_chart)
+    return _reports.statement_monthly_totals(ledger)
+
+
+def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Opening balance, movements and closing balance of every account and month."""
+    t = Landed(spark, folder)
+    return _reports.trial_balance(t.move_lines, t.erp_accounts)
+
+
 def statement_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Actual, forecast and budget totals per statement, category and month, with actual minus budget."""
     return _reports.statement_variance(_ledger_of(Landed(spark, folder)))
@@ -394,7 +410,7 @@ def cumulative_debt_running_balance(spark: SparkSession, folder: str) -> DataFra
 def scan_account_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Exported account templates, written as table accounts."""
     templates = _exports.read_account_templates(Landed(spark, folder).template_rows)
-    return _published(spark, templates, "accounts")
+    return _published(spark, folder, templates, "accounts")
 
 
 def promote_header(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,7 +458,7 @@ def ledger_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def sink_replace_table(spark: SparkSession, folder: str) -> DataFrame:
     """ERP accounts written twice to one target table, read back once."""
     accounts = Landed(spark, folder).erp_accounts
-    target = tables_target(spark, "replace_table")
+    target = tables_target(spark, folder, "replace_table")
     replace_table(accounts, target, "erp_accounts")
     replace_table(accounts, target, "erp_accounts")
     return target.read(spark, "erp_accounts").select(*accounts.columns)
@@ -450,14 +466,14 @@ def sink_replace_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_ledger_by_version(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger written as a folder partitioned by version, read back whole."""
-    target = tables_target(spark, "by_version")
+    target = tables_target(spark, folder, "by_version")
     replace_table(_ledger_of(Landed(spark, folder)), target, "ledger", partition_by=("version",))
     return target.read(spark, "ledger").select(*LEDGER_COLUMNS)
 
 
 def _publish(spark: SparkSession, folder: str, area: str) -> DataFrame:
     t = Landed(spark, folder)
-    target = tables_target(spark, area)
+    target = tables_target(spark, folder, area)
     _run.publish_reporting(
         spark,
         target,

@@ -96,7 +96,7 @@ def checked_inputs(
     for i, df in enumerate(lookups, start=1):
         rows = F.count(F.lit(1))
         parts.append(
-            df.limit(max_rows + 1).agg(
+            df.agg(
                 F.lit(i).alias("input"), rows.alias("rows"), rows.alias("keys"), rows.alias("filled"),
                 F.sum(row_bytes(df)).alias("bytes"),
             )

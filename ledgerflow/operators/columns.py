@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.schemas import MISSING_CELLS, PLAN_ENTRY_NAMES
 
 # Decimal number text: optional sign, digits with an optional fraction, or a bare fraction.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def tag_scenario(df: DataFrame, version: str, name: str | None = None) -> DataFrame:

@@ -10,12 +10,11 @@ def latest_versions(df: DataFrame, key: str = "id", order: str = "write_date") -
     """One row per ``key``: the row with the greatest ``order``.
 
     Rows that tie on ``(key, order)`` must be copies of each other, so any of
-    them is the answer. Written as an aggregation (``max_by``), which Spark
-    combines map-side before the shuffle: a key with many revisions or copies
-    sends one partial row per task, not all of its rows.
+    them is the answer. Almost every key is unique, so the rows are dealt
+    out by key first: combining them before the shuffle would only add a sort.
     """
     others = [c for c in df.columns if c != key]
     latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order)).alias("_row")
-    return df.groupBy(key).agg(latest).select(
+    return df.repartition(key).groupBy(key).agg(latest).select(
         *[F.col(key) if c == key else F.col(f"_row.{c}").alias(c) for c in df.columns]
     )

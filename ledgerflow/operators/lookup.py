@@ -9,8 +9,9 @@ fact rows are spread over several tasks by salting.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.codes import code_prefix
@@ -64,13 +65,13 @@ def fits_broadcast(
 ) -> bool:
     """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes`` of data.
 
-    Limits default to the session's (:func:`broadcast_limits`). One small job
-    that reads no more than ``max_rows + 1`` rows.
+    Limits default to the session's (:func:`broadcast_limits`). One job of partial
+    sums; only they leave the tasks.
     """
     session_rows, session_bytes = broadcast_limits(df.sparkSession)
     max_rows = session_rows if max_rows is None else max_rows
     max_bytes = session_bytes if max_bytes is None else max_bytes
-    sized = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
+    sized = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
     rows, size = sized.first()
     return rows <= max_rows and (size or 0) <= max_bytes
 
@@ -277,7 +278,7 @@ def resolve_labels(
 
 def any_level_matched(lengths: tuple[int, ...] = PREFIX_LENGTHS):
     """True when a chart row matched at some level of :func:`lookup_levels`."""
-    return F.coalesce(*[F.col(f"matched_{n}") for n in lengths], F.lit(False))
+    return reduce(Column.__or__, [F.coalesce(F.col(f"matched_{n}"), F.lit(False)) for n in lengths])
 
 
 def expand_relation(

@@ -110,7 +110,11 @@ def labelled_lines(
         "account_name",
         "account_code",
         F.coalesce(F.col("chart_match"), F.lit(False)).alias("chart_match"),
-        *[F.coalesce(F.col(label), F.lit("")).alias(label) for label in LABELS],
+        # A filter on the statement must not drop a line with an unusable code before the check above.
+        F.when(_used_code_error().isNotNull(), F.raise_error(_used_code_error()))
+        .otherwise(F.coalesce(F.col("statement"), F.lit("")))
+        .alias("statement"),
+        *[F.coalesce(F.col(label), F.lit("")).alias(label) for label in LABELS if label != "statement"],
     )
 
 

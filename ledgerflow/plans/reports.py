@@ -18,7 +18,7 @@ from ledgerflow.functions.dates import parse_date
 from ledgerflow.operators.chart import checked_chart
 from ledgerflow.operators.current import latest_versions
 from ledgerflow.operators.filters import past_forecast, select_versions, with_statement
-from ledgerflow.operators.lookup import lookup_exact
+from ledgerflow.operators.lookup import expand_relation, lookup_exact
 from ledgerflow.operators.reshape import split_measures
 from ledgerflow.operators.union import stack
 from ledgerflow.plans.actuals import classify_accounts, labelled_lines, to_ledger_rows
@@ -193,25 +193,45 @@ def category_year_to_date(ledger: DataFrame) -> DataFrame:
 def category_prior_year(ledger: DataFrame) -> DataFrame:
     """Year-to-date totals per statement, category and scenario beside those of a year earlier.
 
-    Each row of :func:`category_year_to_date` gains the year-to-date total of
-    the same calendar month one year before (NULL where that month has no
-    row) and the change between the two. The prior value comes from a range
-    window over the already aggregated monthly rows, partitioned by statement,
-    category, scenario and calendar month and ordered by year, whose frame is
-    exactly the previous year: no self-join, so the ledger is aggregated once.
+    Each row of :func:`category_year_to_date` gains the year-to-date total up to
+    the same calendar month one year before (NULL where that year has no row so
+    far) and the change between the two. The prior value is the last one in a
+    range window over the already aggregated monthly rows, so there is no
+    self-join and the ledger is aggregated once.
     """
     year_to_date = category_year_to_date(ledger)
-    same_month = (
-        Window.partitionBy("statement", "category", "version", F.month("month"))
-        .orderBy(F.year("month"))
-        .rangeBetween(-1, -1)
+    up_to_last_year = (
+        Window.partitionBy("statement", "category", "version")
+        .orderBy(F.year("month") * 12 + F.month("month"))
+        .rangeBetween(Window.unboundedPreceding, -12)
     )
-    prior = F.sum("year_to_date").over(same_month)
+    latest = F.last(F.struct(F.year("month").alias("year"), "year_to_date")).over(up_to_last_year)
+    prior = F.when(latest["year"] == F.year("month") - 1, latest["year_to_date"])
     return year_to_date.withColumn("prior_year_to_date", prior).withColumn(
         "year_to_date_change", F.col("year_to_date") - F.col("prior_year_to_date")
     )
 
 
+def trial_balance(journal: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Monthly trial balance: one row per company, account and month with lines.
+
+    Each line counts once, in its latest version. The opening balance is the closing balance of
+    the account's previous row; lines without a valid date come first. Signs are the ERP's. Lines
+    are summed per month before the running sum, so a window holds one row per month.
+    """
+    needed = journal.select("id", "company_id", "account_id", "date", "debit", "credit", "write_date")
+    lines = latest_versions(needed).withColumn("month", F.trunc(parse_date("date"), "month"))
+    monthly = lines.groupBy("company_id", "account_id", "month").agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
+    until = Window.partitionBy("company_id", "account_id").orderBy(F.col("month").asc_nulls_first())
+    closing = F.sum(F.col("debit") - F.col("credit")).over(until.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = monthly.withColumn("closing", closing)
+    rows = rows.withColumn("opening", F.coalesce(F.lag("closing").over(until), F.lit(0.0)))
+    named = expand_relation(rows, accounts, "account_id", {"code": "account_code", "name": "account_name"})
+    # Adding zero turns a rounded minus zero into zero.
+    amounts = [(F.round(c, 2) + F.lit(0.0)).alias(c) for c in ("opening", "debit", "credit", "closing")]
+    return named.select("company_id", "account_id", "month", "account_code", "account_name", *amounts)
+
+
 def debt_running_balance(ledger: DataFrame) -> DataFrame:
     """Actual debt movements by month with their running total.
 
@@ -236,7 +256,7 @@ def workbook_plan_lines(sheet_rows: DataFrame, chart: DataFrame) -> DataFrame:
     account code as an integer, exactly as for landed plan sheets.
     """
     cells = plan_cells(sheet_rows).withColumn(
-        "account_number", F.when(F.col("account_code").rlike("^[0-9]+$"), F.col("account_code").cast("long"))
+        "account_number", F.when(F.col("account_code").rlike(r"^[0-9]+\z"), F.col("account_code").cast("long"))
     )
     labelled = lookup_exact(cells, chart, "account_number", broadcast=checked_chart(chart))
     values = {

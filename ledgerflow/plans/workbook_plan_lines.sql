@@ -12,7 +12,7 @@ data_rows AS (
     WHERE r.row_no > 0
 ),
 month_cells AS (
-    SELECT *, unnest(generate_series(5, len(cells))) AS pos FROM data_rows WHERE version IS NOT NULL
+    SELECT *, unnest(generate_series(5, len(header))) AS pos FROM data_rows
 ),
 typed AS (
     SELECT workbook, version, cells[1] AS id, cells[4] AS account_name,
@@ -23,7 +23,7 @@ typed AS (
     FROM month_cells
 )
 SELECT t.workbook, t.id, t.date,
-       CASE t.version WHEN 'Forecast' THEN '00-Forecast' ELSE '00-Budget' END AS name,
+       CASE t.version WHEN 'Forecast' THEN '00-Forecast' WHEN 'Budget' THEN '00-Budget' END AS name,
        CAST(NULL AS BIGINT) AS account_id, t.account_name, t.account_code,
        CAST(NULL AS DOUBLE) AS debit, CAST(NULL AS DOUBLE) AS credit, t.balance,
        c.statement, c.category, c.sub_category, c.description, t.version

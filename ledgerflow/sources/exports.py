@@ -67,7 +67,7 @@ def integer_cell(cell: F.Column, what: str) -> F.Column:
     """A text cell as a bigint; text that is not an integer fails the job. NULL stays NULL."""
     return (
         F.when(cell.isNull(), F.lit(None).cast("long"))
-        .when(cell.rlike(r"^[+-]?[0-9]+$"), cell.cast("long"))
+        .when(cell.rlike(r"^[+-]?[0-9]+\z"), cell.cast("long"))
         .otherwise(F.raise_error(F.concat(F.lit(f"{what} is not an integer: '"), cell, F.lit("'"))))
     )
 

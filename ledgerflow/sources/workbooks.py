@@ -123,34 +123,32 @@ def month_cells(rows: DataFrame, sheet: str = PLAN_SHEET) -> DataFrame:
     )
 
 
-def plan_cells(rows: DataFrame, sheet: str = PLAN_SHEET) -> DataFrame:
-    """Plan workbook lines, one row per data row and month cell.
+def plan_cells(rows: DataFrame, sheet: str = PLAN_SHEET, *, scenarios: dict[str, str] = PLAN_FILES) -> DataFrame:
+    """Plan workbook lines, one row per data row and month of the sheet's header.
 
-    Columns: workbook, version (from the file name; other files are skipped),
+    Columns: workbook, version (``scenarios`` by file name; NULL for other names),
     id, account_code (NULL when missing), account_name, date (the month
-    header's date) and balance (the cell as a number, NULL when missing).
-    Fails the job on a month header that is no date or a cell that is no number.
+    header's date) and balance (the cell as a number, NULL when missing or when
+    the row is shorter than its header). Fails the job on a month header that is
+    no date, a NULL one included, or a cell that is no number.
     """
-    scenario = F.coalesce(*[F.when(file_name(F.col("workbook")) == F.lit(f), F.lit(v)) for f, v in PLAN_FILES.items()])
-    data = with_sheet_header(sheet_rows_of(rows, sheet)).withColumn("version", scenario).where(F.col("version").isNotNull())
+    scenario = F.coalesce(*[F.when(file_name(F.col("workbook")) == F.lit(f), F.lit(v)) for f, v in scenarios.items()])
+    data = with_sheet_header(sheet_rows_of(rows, sheet))
     exploded = data.select(
         "workbook",
-        "version",
+        scenario.alias("version"),
         "row_no",
-        "header",
-        F.get(F.col("cells"), 0).alias("id"),
-        F.get(F.col("cells"), 2).alias("code_cell"),
-        F.get(F.col("cells"), 3).alias("account_name"),
-        F.posexplode("cells").alias("pos", "cell"),
+        "cells",
+        F.posexplode("header").alias("pos", "month"),
     ).where(F.col("pos") >= FIRST_MONTH - 1)
     where = F.concat(F.col("workbook"), F.lit(" row "), F.col("row_no").cast("string"))
-    header = F.get(F.col("header"), F.col("pos"))
+    code = F.get(F.col("cells"), 2)
     return exploded.select(
         "workbook",
         "version",
-        "id",
-        F.when(~missing_cell(F.col("code_cell")), F.col("code_cell")).alias("account_code"),
-        "account_name",
-        parse_date(header, on_error="raise").alias("date"),
-        cell_as_number(F.col("cell"), where).alias("balance"),
+        F.get(F.col("cells"), 0).alias("id"),
+        F.when(~missing_cell(code), code).alias("account_code"),
+        F.get(F.col("cells"), 3).alias("account_name"),
+        parse_date(F.coalesce("month", F.lit("")), on_error="raise").alias("date"),
+        cell_as_number(F.get(F.col("cells"), F.col("pos")), where).alias("balance"),
     )

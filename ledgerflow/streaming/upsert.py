@@ -4,69 +4,34 @@ The ERP exports a line again whenever it changes, with a later write date, and
 sometimes exports the same version twice. The current-lines table keeps one
 row per line id: the version with the greatest write date seen so far.
 
-Each micro-batch is merged into the table by writing a new snapshot folder,
-``snapshot=<batch id>``, computed from the previous snapshot and the batch,
-and then recording the batch id in the table's commit log. Readers take the
-newest snapshot in the commit log, so a half-written snapshot is never read. A batch replayed after
-a failure rewrites the same snapshot from the same inputs, and merging rows
-that were already merged changes nothing, so a restarted stream loses and
-repeats nothing.
+Each micro-batch appends the latest versions of its own lines to the table's log, which costs as
+much as the batch and not as the table. Readers take the latest version of each line in the log,
+so a batch that is replayed after a failure, or by a stream with a new checkpoint, changes nothing.
+:func:`compact` writes the current lines as a new log when the old one has grown too long.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.current import latest_versions
 from ledgerflow.schemas import MOVE_LINES_SCHEMA
 
 
-def merge_lines(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current lines after ``batch``: for each id, the row with the latest write_date."""
-    rows = batch if current is None else current.unionByName(batch)
-    return latest_versions(rows, "id", "write_date")
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current lines: the latest version of each line that any batch has brought."""
+    return latest_versions(spark.read.schema(MOVE_LINES_SCHEMA).parquet(table), "id", "write_date")
 
 
-def _commits(table: str) -> str:
-    return f"{table.rstrip('/')}/_commits"
+def merge_batch(batch: DataFrame, table: str) -> None:
+    """Merge one batch into the table at ``table``."""
+    latest_versions(batch.select(*MOVE_LINES_SCHEMA.fieldNames()), "id", "write_date").write.mode("append").parquet(table)
 
 
-def _snapshot(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/snapshot={batch_id:012d}"
-
-
-def latest_snapshot(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Batch id of the newest finished snapshot (older than ``before`` if given), or None.
-
-    A snapshot counts as finished once its batch id is in the table's commit
-    log, which is appended to only after the snapshot is written.
-    """
-    try:
-        commits = spark.read.schema("batch_id long").parquet(_commits(table))
-    except AnalysisException:
-        return None
-    if before is not None:
-        commits = commits.where(F.col("batch_id") < before)
-    return commits.agg(F.max("batch_id")).first()[0]
-
-
-def read_current(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The current lines as of the newest finished snapshot, or None when there is none."""
-    batch_id = latest_snapshot(spark, table, before)
-    if batch_id is None:
-        return None
-    return spark.read.schema(MOVE_LINES_SCHEMA).parquet(_snapshot(table, batch_id))
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, batch_id: int) -> None:
-    """Merge one batch into ``table`` as snapshot ``batch_id``, then record it as finished."""
-    current = read_current(spark, table, before=batch_id)
-    merged = merge_lines(current, batch.select(*MOVE_LINES_SCHEMA.fieldNames()))
-    merged.write.mode("overwrite").parquet(_snapshot(table, batch_id))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(_commits(table))
+def compact(spark: SparkSession, table: str, to: str) -> None:
+    """Write the current lines of ``table`` as a new table ``to``, with one row per line."""
+    read_current(spark, table).write.mode("errorifexists").parquet(to)
 
 
 def start_upsert_stream(
@@ -78,10 +43,8 @@ def start_upsert_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Merge a stream of journal lines into the current-lines table at ``table``."""
-    spark = lines.sparkSession
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, batch, table, batch_id)
+        merge_batch(batch, table)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

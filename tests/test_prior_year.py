@@ -53,7 +53,8 @@ def _brute_force(rows):
     out = set()
     for key, total in months.items():
         s, c, v, m = key
-        prior = ytd.get((s, c, v, m.replace(year=m.year - 1)))
+        last_year = [t for (s2, c2, v2, m2), t in months.items() if (s2, c2, v2, m2.year) == (s, c, v, m.year - 1) and m2.month <= m.month]
+        prior = sum(last_year) if last_year else None
         change = None if prior is None else ytd[key] - prior
         out.add((s, c, v, m, round(total, 6), round(ytd[key], 6), prior and round(prior, 6), change and round(change, 6)))
     return out
@@ -83,11 +84,11 @@ def test_prior_year_matches_brute_force(spark):
     ("category", "month", "prior"),
     [
         ("Produits", dt.date(2022, 1, 1), 10.0),
-        ("Produits", dt.date(2022, 3, 1), None),
+        ("Produits", dt.date(2022, 3, 1), 16.5),
         (None, dt.date(2021, 6, 1), 1.0),
     ],
 )
-def test_prior_year_is_the_same_calendar_month(spark, category, month, prior):
+def test_prior_year_is_the_total_up_to_the_same_calendar_month(spark, category, month, prior):
     ledger = spark.createDataFrame(ROWS, LEDGER_SCHEMA)
     rows = [
         r

@@ -65,10 +65,15 @@ def test_upsert_keeps_latest_version_whatever_the_batching(spark, scratch):
     assert {r["id"]: r["balance"] for r in read_current(spark, table).collect()} == {1: 11.0, 2: 5.0, 3: 1.0}
 
     # Merging a batch that was already merged changes nothing.
-    merge_batch(spark, spark.createDataFrame(batches[1], MOVE_LINES_SCHEMA), table, 99)
+    merge_batch(spark.createDataFrame(batches[1], MOVE_LINES_SCHEMA), table)
     assert _rows(read_current(spark, table)) == expected
 
     # A restarted stream finds nothing new and leaves the table as it is.
     lines = read_lines_stream(spark, landing + "/*", max_files_per_trigger=2)
     start_upsert_stream(lines, table, checkpoint).awaitTermination()
     assert _rows(read_current(spark, table)) == expected
+
+    # A stream that lost its checkpoint reads everything again and changes nothing either.
+    lines = read_lines_stream(spark, landing + "/*")
+    start_upsert_stream(lines, table, checkpoint + "-new").awaitTermination()
+    assert _rows(read_current(spark, table)) == expected
