@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.llm import credentials, language, mixing, repetition, tag_paths
 from ledgerflow.llm.decontamination import find_leaks
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.repeats import remove_repeats
 from ledgerflow.llm.texts import scratch_path
 from ledgerflow.llm.token_files import token_index, write_token_files
 from ledgerflow.sources.landed import read_table
@@ -64,3 +65,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents contain, exactly or nearly."""
     return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur elsewhere too."""
+    return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
