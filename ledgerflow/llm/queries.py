@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.llm import credentials, language, mixing, repetition, tag_paths
 from ledgerflow.llm.decontamination import find_leaks
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.passages import near_duplicate_passages
 from ledgerflow.llm.repeats import remove_repeats
 from ledgerflow.llm.texts import scratch_path
 from ledgerflow.llm.token_files import token_index, write_token_files
@@ -70,3 +71,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur elsewhere too."""
     return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages of over 50 words that documents share with earlier ones, exactly or nearly."""
+    return near_duplicate_passages(read_table(spark, folder, "documents"))
