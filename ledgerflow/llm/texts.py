@@ -6,7 +6,9 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import shared_dir
@@ -17,14 +19,23 @@ WORD = r"[^\x20\x09-\x0D]+"
 WORDS = re.compile(WORD)
 
 
+def _sizes(column: pa.Array) -> np.ndarray:
+    """The bytes of each text, or of all texts in each struct; 0 for what has no text."""
+    if pa.types.is_struct(column.type):
+        return sum((_sizes(column.field(i)) for i in range(column.type.num_fields)), np.zeros(len(column), np.int64))
+    if pa.types.is_string(column.type) or pa.types.is_binary(column.type) or pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type):
+        return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.zeros(len(column), np.int64)
+
+
 def map_texts(
-    rows: DataFrame, measure: Callable[[list], dict[str, list]], schema: str, *, text: str = "text", max_chars: int = 2_000_000
+    rows: DataFrame, measure: Callable[[list], dict[str, list]], schema: str, *, text: str = "text", max_bytes: int = 2_000_000
 ) -> DataFrame:
     """Add columns computed from the texts of ``rows``, a bounded amount of text at a time.
 
     ``measure`` takes a list of texts (None where null) and returns the new columns, named and
     typed by ``schema``. The text column itself is dropped; the other columns are kept. Texts
-    longer than ``max_chars`` form a list of their own, so none is ever cut.
+    longer than ``max_bytes`` form a list of their own, so none is ever cut.
     """
     from pyspark.sql.types import StructType
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,15 +47,14 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text)).to_pylist()
+            texts = batch.column(batch.schema.get_field_index(text))
             others = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != text]
+            ends = np.cumsum(_sizes(texts))
             start = 0
             while start < len(texts):
-                end, size = start, 0
-                while end < len(texts) and (end == start or size + len(texts[end] or "") <= max_chars):
-                    size += len(texts[end] or "")
-                    end += 1
-                new = measure(texts[start:end])
+                before = ends[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
+                new = measure(texts.slice(start, end - start).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [*[c.slice(start, end - start) for c in others], *[pa.array(new[f.name], f.type) for f in arrow]],
                     names=out.fieldNames(),

@@ -123,7 +123,7 @@ def write_token_files(
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     # Large lots of text repeat more of their words.
-    tokens = written(map_texts(rows, encode, "ids binary", max_chars=8_000_000), "token-ids")
+    tokens = written(map_texts(rows, encode, "ids binary", max_bytes=8_000_000), "token-ids")
     lengths = code_lengths(_count_ids(tokens))
     code = documents.sparkSession.sparkContext.broadcast(HuffmanCode(lengths))
 
