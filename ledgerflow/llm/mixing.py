@@ -106,7 +106,7 @@ def mix_sources(
     total_share: float = 1.5,
     max_repeats: int = 2,
     block_words: int = 2048,
-    rows_per_part: int = 50_000,
+    rows_per_part: int = 5_000,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how many words of each document the mix takes.
