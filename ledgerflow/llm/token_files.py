@@ -55,10 +55,30 @@ class Encoder:
         )
         self.max_remembered = max_remembered
         self.words: dict[str, bytes] = {}
+        # The bytes of each token: byte-level vocabularies spell a byte as one character.
+        self.token_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.token_bytes[i] = len(token)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str], lot: int = 500) -> list[bytes]:
+        """The ids of each word with a blank before it. Lots of words are encoded as one text and parted by
+        the bytes that their tokens stand for, since every call of the tokenizer costs more than a word."""
+        lots = [[f" {w}" for w in words[i : i + lot]] for i in range(0, len(words), lot)]
+        out = []
+        for own, ids in zip(lots, self._ids(["".join(own) for own in lots]), strict=True):
+            ends = np.cumsum([len(w.encode()) for w in own])
+            covered = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)])
+            last = np.searchsorted(covered, ends)
+            if covered[-1] != ends[-1] or (covered[last] != ends).any():  # a token reaches over a word's end
+                out += self._ids(own)
+                continue
+            cuts = [0, *((last + 1) * 4).tolist()]
+            out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        return out
+
     def encode(self, texts: list) -> list[bytes]:
         """Each text's ids as little-endian 32-bit numbers, closed by the end id; null counts as empty."""
         texts = [t or "" for t in texts]
@@ -72,7 +92,7 @@ class Encoder:
         firsts = self._ids([words[0] for words in split])
         rest = [words[1:] for words in split]
         new = list(distinct - self.words.keys())
-        found = dict(zip(new, self._ids([" " + w for w in new]), strict=True))
+        found = dict(zip(new, self._word_ids(new), strict=True))
         known = self.words
         if len(known) + len(new) <= self.max_remembered:
             known.update(found)
