@@ -10,6 +10,7 @@ and return the table as read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,11 @@ from ledgerflow.operators.lookup import expand_relation
 from ledgerflow.operators.preview import preview
 from ledgerflow.operators.union import stack
 from ledgerflow.plans import actuals as _actuals
+from ledgerflow.plans import currency as _currency
 from ledgerflow.plans import ledger as _ledger
 from ledgerflow.plans import plan_lines as _plans
 from ledgerflow.plans import reports as _reports
+from ledgerflow.plans import revisions as _revisions
 from ledgerflow.plans import run as _run
 from ledgerflow.plans import statements as _statements
 from ledgerflow.schemas import (
@@ -47,12 +50,16 @@ from ledgerflow.sinks.targets import FolderTarget, replace_table
 from ledgerflow.sources import exports as _exports
 from ledgerflow.sources import workbooks as _workbooks
 from ledgerflow.sources.landed import Landed, table_glob
+from ledgerflow.sources.workbook_files import read_sheet_of_files
 from ledgerflow.streaming import classify as _stream
 from ledgerflow.streaming import upsert as _upsert
 
 # Cut-off of the as-of reports: forecasts for months before it are stale.
 AS_OF = "2025-07-01"
 
+# The earlier publication that later journal exports are merged into and compared with.
+REFRESHED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
+
 
 def stream_area(spark: SparkSession, job: str, source: str) -> str:
     """Folder of a streaming job's output and checkpoint, one per source folder."""
@@ -360,6 +367,31 @@ def current_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.statement_monthly_totals(ledger)
 
 
+def ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger published from the journal lines written before ``REFRESHED_AT``, then brought up to
+    date with those written since. Each run publishes a new table, so a failed one leaves the last."""
+    t = Landed(spark, folder)
+    late = F.col("write_date") >= F.lit(REFRESHED_AT)
+    first = _revisions.dated_actuals(t.move_lines.where(~late), t.erp_accounts, t.account_chart)
+    plans = with_statement(_ledger.plan_rows(t.forecast_plan, t.budget_plan, t.account_chart))
+    published = _published(spark, folder, first.unionByName(plans.select(*LEDGER_COLUMNS), allowMissingColumns=True), "ledger_first", "refresh")
+    refreshed = _revisions.refresh_ledger(published, t.move_lines.where(late), t.erp_accounts, t.account_chart)
+    return _published(spark, folder, refreshed, "ledger_refreshed", "refresh").select(*LEDGER_COLUMNS)
+
+
+def restated_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual totals by statement and month as published at ``REFRESHED_AT`` and as they are now."""
+    t = Landed(spark, folder)
+    return _revisions.restated_months(t.move_lines, t.erp_accounts, t.account_chart, REFRESHED_AT)
+
+
+def actuals_in_group_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Current classified actuals of every company, converted to euros."""
+    t = Landed(spark, folder)
+    lines = _actuals.labelled_lines(_current.latest_versions(t.move_lines), t.erp_accounts, t.account_chart)
+    return _currency.in_group_currency(_actuals.to_ledger_rows(lines, "company_id"), t.companies, t.currency_rates)
+
+
 def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Opening balance, movements and closing balance of every account and month."""
     t = Landed(spark, folder)
@@ -445,6 +477,13 @@ def workbook_plan_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.workbook_plan_lines(t.sheet_rows, t.account_chart)
 
 
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan rows read from the .xlsx files themselves, their scenario given by the folder they lie in."""
+    t = Landed(spark, folder)
+    rows = read_sheet_of_files(t.plan_files)
+    return _reports.workbook_file_lines(rows, t.account_chart, {"Forecast": FORECAST, "Budget": BUDGET})
+
+
 def ledger_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger with plans read from the workbooks instead of the landed sheets."""
     t = Landed(spark, folder)

@@ -152,15 +152,15 @@ def classify_actuals(
     return to_ledger_rows(lines)
 
 
-def to_ledger_rows(lines: DataFrame) -> DataFrame:
-    """Ledger columns of labelled journal lines."""
+def to_ledger_rows(lines: DataFrame, *others: str) -> DataFrame:
+    """Ledger columns of labelled journal lines, then the journal columns named in ``others``."""
     values = {
         "id": F.col("id").cast("string"),
         "date": parse_date("date"),
         "balance": flip_sign("balance"),
         "version": F.lit(ACTUALS),
     }
-    return lines.select(*[values.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+    return lines.select(*[values.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS], *others)
 
 
 def legacy_labelled_actuals(journal: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:

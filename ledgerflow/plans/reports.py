@@ -24,7 +24,7 @@ from ledgerflow.operators.union import stack
 from ledgerflow.plans.actuals import classify_accounts, labelled_lines, to_ledger_rows
 from ledgerflow.plans.statements import statements, unrouted
 from ledgerflow.schemas import ACTUALS, LEDGER_COLUMNS, PLAN_ENTRY_NAMES, STATEMENT_COLUMNS, STATEMENTS
-from ledgerflow.sources.workbooks import plan_cells
+from ledgerflow.sources.workbooks import named_plan_cells, plan_cells
 
 
 def account_code_errors(accounts: DataFrame, journal: DataFrame) -> DataFrame:
@@ -268,6 +268,25 @@ def workbook_plan_lines(sheet_rows: DataFrame, chart: DataFrame) -> DataFrame:
     return labelled.select("workbook", *[values.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
 
 
+def workbook_file_lines(rows: DataFrame, chart: DataFrame, scenarios: dict[str, str]) -> DataFrame:
+    """Rows of plan workbooks, read from their files, as classified plan rows with their workbook.
+
+    ``rows`` are those of :func:`ledgerflow.sources.workbook_files.read_sheet_of_files`; ``scenarios``
+    gives the version by the name of the file's folder. Labels come from the chart row with the
+    line's account number.
+    """
+    cells = named_plan_cells(rows, scenarios)
+    labelled = lookup_exact(cells, chart, "account_number", broadcast=checked_chart(chart))
+    values = {
+        "name": F.concat(F.lit("00-"), F.col("version")),
+        "account_code": F.col("account_number").cast("string"),
+        "account_id": F.lit(None).cast("long"),
+        "debit": F.lit(None).cast("double"),
+        "credit": F.lit(None).cast("double"),
+    }
+    return labelled.select("workbook", *[values.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+
+
 def current_classified_actuals(journal: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
     """Classified actuals of the current version of each journal line only."""
     current = latest_versions(journal, "id", "write_date")

@@ -15,7 +15,7 @@ from ledgerflow.functions.codes import fail_on
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.operators.columns import cell_as_number, missing_cell
 from ledgerflow.operators.lookup import lookup_join
-from ledgerflow.schemas import BUDGET, FORECAST
+from ledgerflow.schemas import BUDGET, FORECAST, PLAN_HEADER
 
 # Sheet that holds the plan lines of a plan workbook.
 PLAN_SHEET = "Compilation"
@@ -27,6 +27,10 @@ PLAN_FILES = {"forecast.xlsx": FORECAST, "budget.xlsx": BUDGET}
 FIRST_MONTH = 5
 
 
+# What a spreadsheet program shows for a formula that failed, such as '#VALUE!' or '#NAME?'.
+ERROR_CELL = r"^#[A-Z0-9/_]+[!?]\z"
+
+
 def file_name(path: F.Column) -> F.Column:
     """The text after the last '/' of a path."""
     return F.substring_index(path, "/", -1)
@@ -152,3 +156,40 @@ def plan_cells(rows: DataFrame, sheet: str = PLAN_SHEET, *, scenarios: dict[str,
         parse_date(F.coalesce("month", F.lit("")), on_error="raise").alias("date"),
         cell_as_number(F.get(F.col("cells"), F.col("pos")), where).alias("balance"),
     )
+
+
+def named_plan_cells(rows: DataFrame, scenarios: dict[str, str]) -> DataFrame:
+    """Plan lines of sheet rows with their header, whose columns may be in any order.
+
+    One row per data row and month: workbook, version, id, account_number, account_name, date and
+    balance. ``scenarios`` gives the version by the name of the workbook's folder. Every header other
+    than the four named ones is a month. Missing cells and spreadsheet errors are NULL. Fails the job
+    on another folder, a missing named column, a month that is no date or a number that is none.
+    """
+    folder = F.substring_index(F.substring_index("workbook", "/", -2), "/", 1)
+    unknown = F.raise_error(F.concat(F.lit("no scenario for the folder of "), F.col("workbook")))
+    version = F.coalesce(*[F.when(folder == F.lit(f), F.lit(v)) for f, v in scenarios.items()], unknown)
+    where = F.concat(F.col("workbook"), F.lit(" row "), F.col("row_no").cast("string"))
+    value = lambda cell: F.when(~missing_cell(cell) & ~cell.rlike(ERROR_CELL), cell)
+
+    def named(column: str) -> F.Column:
+        place = F.array_position("header", F.lit(column))
+        absent = F.raise_error(F.concat(F.lit(f"no column {column} in "), F.col("workbook")))
+        return F.when(place == 0, absent).otherwise(value(F.get("cells", (place - 1).cast("int"))))
+
+    lines = rows.select(
+        "workbook",
+        version.alias("version"),
+        named("ID").alias("id"),
+        cell_as_number(named("AccountNumberPCG"), where).cast("long").alias("account_number"),
+        named("Description").alias("account_name"),
+        where.alias("place"),
+        "cells",
+        F.posexplode("header").alias("pos", "month"),
+    )
+    months = lines.where(F.col("month").isNull() | ~F.col("month").isin(*PLAN_HEADER))
+    return months.select(
+        "workbook", "version", "id", "account_number", "account_name",
+        parse_date(F.coalesce("month", F.lit("")), on_error="raise").alias("date"),
+        cell_as_number(value(F.get("cells", F.col("pos"))), F.col("place")).alias("balance"),
+    )

@@ -18,6 +18,8 @@ TABLES = (
     "budget_plan",
     "template_rows",
     "sheet_rows",
+    "companies",
+    "currency_rates",
 )
 
 

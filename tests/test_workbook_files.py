@@ -6,9 +6,12 @@ import datetime as dt
 import os
 import zipfile
 
-from ledgerflow.sources.workbook_files import read_workbook_files
+from ledgerflow.plans.reports import workbook_file_lines
+from ledgerflow.sources.workbook_files import read_sheet_of_files, read_workbook_files
 from ledgerflow.sources.workbooks import plan_cells
 from ledgerflow.sources.xlsx import workbook_rows
+from tests.conftest import job_fails
+from tests.test_bad_input import CHART
 
 _NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _R = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -88,3 +91,25 @@ def test_folder_of_workbooks_feeds_the_plan_jobs(spark, scratch):
         ("e2/forecast.xlsx", "F0-0002", "2025-12-01", 0.001),
         ("e2/forecast.xlsx", "F0-0002", "2026-01-01", 12.0),
     ]
+
+
+def test_files_give_labelled_plan_rows_by_folder(spark, scratch):
+    path = os.path.join(scratch, "by-folder.xlsx")
+    _plan_workbook(path, dt.date(2025, 8, 1))
+    with open(path, "rb") as f:
+        content = f.read()
+    files = lambda *rows: read_sheet_of_files(spark.createDataFrame(rows, "path string, content binary"))
+    chart = spark.createDataFrame([(2717, "Trésorerie", "C", None, None)], CHART)
+    # The second file is made up: an editor's lock, which is no workbook.
+    rows = files(("p/e1/Forecast/a b.xlsx", content), ("p/e1/Forecast/~$a b.xlsx", b"lock"))
+    got = workbook_file_lines(rows, chart, {"Forecast": "Forecast"}).collect()
+    assert {(r["id"], r["date"].month, r["name"], r["account_code"], r["balance"], r["statement"], r["version"]) for r in got} == {
+        ("F0-0001", 8, "00-Forecast", "2717", -2225.96, "Trésorerie", "Forecast"),
+        ("F0-0001", 9, "00-Forecast", "2717", None, "Trésorerie", "Forecast"),
+        ("F0-0002", 8, "00-Forecast", "51", 0.001, None, "Forecast"),
+        ("F0-0002", 9, "00-Forecast", "51", 12.0, None, "Forecast"),
+    }
+    with job_fails("no scenario"):
+        workbook_file_lines(rows, chart, {"Budget": "Budget"}).collect()
+    with job_fails("not a readable workbook"):
+        files(("p/e1/Forecast/a.xlsx", b"made up")).collect()
