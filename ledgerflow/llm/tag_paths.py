@@ -1,14 +1,16 @@
 """The main text of web pages, found by tag-path ratios.
 
 Every block of text has a path of tags from the root. Text length and punctuation are
-aggregated per path, smoothed over the page order, and fused into one weight; the element that
-holds most of the weight holds the content, and all blocks below it are returned.
+aggregated per path, smoothed over the page order, and fused into one weight. An article or main
+element that holds most of the weight is the content. Elsewhere the content is all paths whose
+weight passes a threshold, the element that holds most of the weight, and the text between them.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +31,8 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 # A start tag of the key ends an open element of these kinds.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that belong to the content if they stand between parts of it.
+_PROSE = _HEADINGS | {"p", "li", "dt", "dd", "td", "th", "caption", "figcaption", "blockquote", "pre"}
 _MAIN = {"article", "main"}
 # Elements and names of page furniture.
 _FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
@@ -81,8 +85,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     return blocks
 
 
-def content_element(blocks: list[tuple[tuple[str, ...], str]], share: float = 0.6) -> tuple[str, ...]:
-    """The path of the element that holds the content."""
+def block_weights(blocks: list[tuple[tuple[str, ...], str]]) -> list[float]:
+    """The ratio of each block's path, smoothed over the page order."""
     length: dict[tuple[str, ...], int] = {}
     marks: dict[tuple[str, ...], int] = {}
     nodes: dict[tuple[str, ...], int] = {}
@@ -91,7 +95,11 @@ def content_element(blocks: list[tuple[tuple[str, ...], str]], share: float = 0.
         marks[path] = marks.get(path, 0) + len(_PUNCTUATION.findall(text))
         nodes[path] = nodes.get(path, 0) + 1
     ratio = [length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p, _ in blocks]
-    smooth = [sum(ratio[max(0, i - 1) : i + 2]) / len(ratio[max(0, i - 1) : i + 2]) for i in range(len(ratio))]
+    return [sum(ratio[max(0, i - 1) : i + 2]) / len(ratio[max(0, i - 1) : i + 2]) for i in range(len(ratio))]
+
+
+def content_element(blocks: list[tuple[tuple[str, ...], str]], smooth: list[float], share: float = 0.6) -> tuple[str, ...]:
+    """The path of the element that holds most of the weight."""
     weight: dict[tuple[str, ...], float] = {}
     for (path, _), w in zip(blocks, smooth, strict=True):
         for depth in range(len(path)):
@@ -107,13 +115,30 @@ def content_element(blocks: list[tuple[tuple[str, ...], str]], share: float = 0.
     return best
 
 
+def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
+    """The texts of the blocks that belong to the content, in page order."""
+    smooth = block_weights(blocks)
+    element = content_element(blocks, smooth)
+    inside = [path[: len(element)] == element for path, _ in blocks]
+    if not _MAIN.intersection(element):
+        weights: dict[tuple[str, ...], list[float]] = {}
+        for (path, _), w in zip(blocks, smooth, strict=True):
+            weights.setdefault(path, []).append(w)
+        # As usual for such ratios, the threshold is their standard deviation.
+        threshold = pstdev(smooth)
+        passing = {path for path, w in weights.items() if fmean(w) >= threshold}
+        inside = [known or path in passing for known, (path, _) in zip(inside, blocks, strict=True)]
+        first, last = inside.index(True), len(inside) - 1 - inside[::-1].index(True)
+        while first and blocks[first - 1][0][-1:] and blocks[first - 1][0][-1] in _HEADINGS:
+            first -= 1
+        inside = [known or (first <= i <= last and bool(_PROSE.intersection(path))) for i, (known, (path, _)) in enumerate(zip(inside, blocks, strict=True))]
+    return [text for known, (_, text) in zip(inside, blocks, strict=True) if known]
+
+
 def main_text(page: str | None) -> str:
     """The main text of a page: its content blocks in page order, joined by one blank."""
     blocks = text_blocks(page) if page else []
-    if not blocks:
-        return ""
-    content = content_element(blocks)
-    return " ".join(text for path, text in blocks if path[: len(content)] == content)
+    return " ".join(content_blocks(blocks)) if blocks else ""
 
 
 def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
