@@ -5,7 +5,8 @@ window, so equal strings are cut at equal places. A string of ``LENGTH`` bytes a
 cut with the next ``CORE`` bytes in it. Cuts are grouped by those bytes, which is the order of the
 suffixes that begin at cuts; most groups have one member and are done. Within the others,
 equal surroundings (the dictionary's entries) are joined, and only entries that occur once are
-compared byte by byte with their neighbours of the same group.
+compared byte by byte with their neighbours of the same group. Large groups are not gathered: the
+hashes of their strings are counted instead.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ LENGTH = 200
 # Cuts are at most this many bytes apart.
 WINDOW = 93
 CORE = LENGTH - WINDOW + 1
+# Entries of a group that one task may hold, at several KB each.
+GROUP_ENTRIES = 10_000
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -98,13 +101,34 @@ def _with_rows(documents: DataFrame, rows: DataFrame) -> DataFrame:
     return documents.join(F.broadcast(rows) if fits_broadcast(rows) else rows, "id", "left")
 
 
+def _sums(texts: list) -> np.ndarray:
+    """The running hash of each entry's surroundings; all are of one length, with the cut at the same place."""
+    grid = np.frombuffer(b"".join(texts), np.uint8).reshape(len(texts), -1)
+    sums = np.zeros((len(texts), grid.shape[1] + 1), np.uint64)
+    np.cumsum(_BYTES[grid] * _powers(512, _BASE)[: grid.shape[1]], axis=1, out=sums[:, 1:])
+    return sums
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each entry's string at every offset."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        core, around, low, high = (batch[c].to_numpy() for c in ("core", "around", "low", "high"))
+        sums = _sums(batch["text"].to_pylist())
+        for a in range(WINDOW):
+            start = WINDOW - 1 - a
+            rows = np.flatnonzero((low <= a) & (a <= high))
+            string = (sums[rows, start + LENGTH] - sums[rows, start]).view(np.int64)
+            columns = [pa.array(core[rows]), pa.array(around[rows]), pa.array(np.full(len(rows), a, np.int32)), pa.array(string)]
+            yield pa.RecordBatch.from_arrays(columns, names=["core", "around", "offset", "string"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For rows in the order of their core: the first and last offset at which an entry's string occurs in another one."""
 
     def settle(core: np.ndarray, around: np.ndarray, low: np.ndarray, high: np.ndarray, texts: list) -> pa.RecordBatch:
-        grid = np.frombuffer(b"".join(texts), np.uint8).reshape(len(texts), -1)
-        sums = np.zeros((len(texts), grid.shape[1] + 1), np.uint64)
-        np.cumsum(_BYTES[grid] * _powers(512, _BASE)[: grid.shape[1]], axis=1, out=sums[:, 1:])
+        sums = _sums(texts)
         first, last = np.full(len(texts), LENGTH), np.full(len(texts), -1)
         for a in range(WINDOW):
             start = WINDOW - 1 - a
@@ -131,13 +155,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(*[table[c].to_numpy() for c in ("core", "around", "low", "high")], table["text"].to_pylist())
 
 
-def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", group_entries: int = GROUP_ENTRIES) -> DataFrame:
     """Remove every byte covered by a ``LENGTH``-byte string that also starts anywhere else in the corpus.
 
     Texts are their UTF-8 bytes, null ones empty; strings do not reach over the end of a text, and
     may overlap, also with their own other copy. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
     (runs removed), ``kept_sha256`` and ``kept``, the bytes that are left. Ids must be unique. Equal
-    strings are recognised by 64-bit hashes.
+    strings are recognised by 64-bit hashes. No task gathers more than ``group_entries`` surroundings of one string.
     """
     documents = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     cuts = map_texts(documents, _cuts, f"cuts array<{_CUT}>").select("id", F.inline("cuts"))
@@ -147,9 +171,8 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     entries = cuts.groupBy("core", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "at", "low", "high")).alias("one")
     )
-    group = entries.groupBy("core").agg(F.count(F.lit(1)).alias("entries"), F.min("n").alias("least")).where("entries > 1 and least = 1").select("core")
-    open_ = written(entries.join(group, "core").select("core", "around", "one.*"), "open-entries")
-    wanted = open_.groupBy("id").agg(F.collect_list(F.struct("at", "core", "around", "low", "high")).alias("wanted"))
+    group = entries.groupBy("core").agg(F.count(F.lit(1)).alias("entries"), F.min("n").alias("least")).where("entries > 1 and least = 1")
+    open_ = written(entries.join(group.select("core", (F.col("entries") > group_entries).alias("large")), "core").select("core", "around", "one.*", "large"), "open-entries")
 
     def surroundings(rows: list) -> dict[str, list]:
         out = []
@@ -158,10 +181,20 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
             out.append([{**w, "text": padded[w["at"] : w["at"] + WINDOW - 1 + LENGTH]} for w in row["wanted"]])
         return {"found": out}
 
-    chosen = _with_rows(documents, wanted).where("wanted is not null").select("id", F.struct("text", "wanted").alias("row"))
-    found = map_texts(chosen, surroundings, "found array<struct<core: long, around: long, low: int, high: int, text: binary>>", text="row")
-    found = found.select(F.inline("found")).repartition("core").sortWithinPartitions("core")
+    def with_text(rows: DataFrame) -> DataFrame:
+        wanted = rows.groupBy("id").agg(F.collect_list(F.struct("at", "core", "around", "low", "high")).alias("wanted"))
+        chosen = _with_rows(documents, wanted).where("wanted is not null").select("id", F.struct("text", "wanted").alias("row"))
+        found = map_texts(chosen, surroundings, "found array<struct<core: long, around: long, low: int, high: int, text: binary>>", text="row")
+        return found.select(F.inline("found"))
+
+    found = with_text(open_.where("not large")).repartition("core").sortWithinPartitions("core")
     compared = found.mapInArrow(_compare, "around long, first int, last int").where("last >= 0")
+    large = open_.where("large")
+    if not large.isEmpty():
+        strings = with_text(large).mapInArrow(_strings, "core long, around long, offset int, string long")
+        key = ["core", "offset", "string"]
+        twice = strings.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key)
+        compared = compared.unionByName(strings.join(twice, key).groupBy("around").agg(F.min("offset").alias("first"), F.max("offset").alias("last")))
     compared = written(compared, "compared-entries")
 
     repeated = entries.where("n > 1").select("around")
