@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import credentials, language, mixing, repetition, tag_paths
+from ledgerflow.llm.chat import CLOSE, OPEN, format_trees, linear_messages, unescaped
 from ledgerflow.llm.decontamination import find_leaks
 from ledgerflow.llm.near_duplicates import near_duplicate_groups
 from ledgerflow.llm.passages import near_duplicate_passages
+from ledgerflow.llm.repair import repair_conversations
 from ledgerflow.llm.repeats import remove_repeats
+from ledgerflow.llm.runs import find_runs
 from ledgerflow.llm.texts import scratch_path
 from ledgerflow.llm.token_files import token_index, write_token_files
 from ledgerflow.sources.landed import read_table
@@ -76,3 +80,40 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The passages of over 50 words that documents share with earlier ones, exactly or nearly."""
     return near_duplicate_passages(read_table(spark, folder, "documents"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: their number, the strongest one, and checksums of all
+    runs and of the text without their repetitions."""
+    found = find_runs(documents.select("doc_id", "text"))
+    lines = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\\n'), '')")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2(F.coalesce("collapsed", F.lit("")), 256).alias("collapsed_sha256"),
+    )
+
+
+def repair_digests(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """What was wrong with every conversation of ``conv_ids``, the cheapest edits that repair it, and a
+    checksum of the repaired messages. A conversation without rows has nothing wrong and stays empty."""
+    repaired = repair_conversations(conversations)
+    messages = F.expr("array_join(transform(repaired, m -> m.role || ':' || m.text), '\\n')")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return conv_ids.distinct().join(repaired, "conv_id", "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce(messages, F.lit("")), 256).alias("repaired_sha256"),
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Every conversation in the training format, read back: its turns and what a model learns from it."""
+    formatted = format_trees(linear_messages(conversations)).select(
+        "tree_id", F.array_join("segments.text", "").alias("formatted"), F.expr("array_join(filter(segments, s -> s.loss).text, '')").alias("learned")
+    )
+    learned, ends = unescaped(F.col("learned")), F.split("formatted", CLOSE.replace("|", r"\|"))
+    turns = F.transform(F.slice(ends, 1, F.size(ends) - 1), lambda turn: F.concat(unescaped(F.substring(turn, len(OPEN) + 1, 1 << 30)), F.lit("\n")))
+    return formatted.select(
+        F.col("tree_id").alias("conv_id"), (F.size(ends) - 1).cast("long").alias("n_turns"), F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
