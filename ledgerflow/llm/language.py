@@ -8,7 +8,6 @@ stretches of text side by side, one character of each at a time.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
@@ -19,7 +18,6 @@ from ledgerflow.llm.texts import map_texts
 
 UNDETERMINED = "und"
 SCHEMA = "lang_pred string, score double"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -112,7 +110,7 @@ class LanguageModel:
         return out
 
     def predict(self, texts: list) -> dict[str, list]:
-        known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.languages else []
+        known = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if self.languages else []
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
         if known:
             phrases = self.phrases([texts[i] for i in known])

@@ -152,16 +152,11 @@ def mix_sources(
 def mixed_documents(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``documents``.
 
-    A document taken more than once is repeated, and the last copy of one that is taken in part ends
-    after the words taken. Documents that share an id are taken alike. Settings are those of
-    :func:`mix_sources`.
+    A document taken more than once is repeated. Copies are whole: the last one of a document that is
+    taken in part is there if at least half of it is. That concerns one document of each source, where
+    its target ends. Documents that share an id are taken alike. Settings are those of :func:`mix_sources`.
     """
     plan = mix_sources(documents, doc_id=doc_id, text=text, **settings)
-    plan = plan.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("taken").alias("_taken"), F.max("size").alias("_size"))
-    copies = plan.select("_id", F.explode(F.expr("transform(sequence(0L, (_taken - 1) div _size), p -> struct(_taken - p * _size as left, _size as size))")).alias("_copy"))
-    begun = F.array_join(F.slice(F.regexp_extract_all(F.col(text), F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), 1, F.col("_copy.left").cast("int")), "")
-    return (
-        documents.join(copies, documents[doc_id] == copies["_id"])
-        .withColumn(text, F.when(F.col("_copy.left") >= F.col("_copy.size"), F.col(text)).otherwise(begun))
-        .select(*documents.columns)
-    )
+    plan = plan.where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"))
+    copies = plan.where("_copies > 0").select("_id", F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy"))
+    return documents.join(copies, documents[doc_id].eqNullSafe(copies["_id"])).select(*documents.columns)

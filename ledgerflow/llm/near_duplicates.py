@@ -169,3 +169,13 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
         .withColumn("component_id", F.coalesce("component_id", "id"))
         .select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
     )
+
+
+def without_near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", **settings) -> DataFrame:
+    """The documents without those that near duplicates of a smaller id stand for, unchanged.
+
+    Settings are those of :func:`near_duplicate_groups`. Documents with a null id are kept.
+    """
+    groups = near_duplicate_groups(documents.where(F.col(doc_id).isNotNull()), doc_id=doc_id, **settings)
+    extra = written(groups.where("not kept").select(F.col("doc_id").alias(doc_id)), "near-duplicates")
+    return documents.join(F.broadcast(extra) if fits_broadcast(extra) else extra, doc_id, "left_anti").select(*documents.columns)

@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.llm.texts import WORDS, map_texts
 
@@ -130,3 +131,11 @@ def repetition_quality(rows: DataFrame, *, text: str = "text", rules: Repetition
     """
     rules = rules or RepetitionRules()
     return map_texts(rows, lambda texts: measure(texts, rules), SCHEMA, text=text)
+
+
+def without_repetition(rows: DataFrame, *, text: str = "text", rules: RepetitionRules | None = None) -> DataFrame:
+    """The rows whose text the rules keep, unchanged, in one pass. Rows may have columns of any names."""
+    rules = rules or RepetitionRules()
+    others = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in rows.columns if c != text])
+    judged = map_texts(rows.select(others.alias("row"), F.col(text).alias("text")), lambda texts: {"kept": measure(texts, rules)["kept"]}, "kept boolean", keep_text=True)
+    return judged.where("kept").select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in rows.columns])

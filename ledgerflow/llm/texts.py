@@ -29,26 +29,26 @@ def _sizes(column: pa.Array) -> np.ndarray:
 
 
 def map_texts(
-    rows: DataFrame, measure: Callable[[list], dict[str, list]], schema: str, *, text: str = "text", max_bytes: int = 2_000_000
+    rows: DataFrame, measure: Callable[[list], dict[str, list]], schema: str, *, text: str = "text", max_bytes: int = 2_000_000, keep_text: bool = False
 ) -> DataFrame:
     """Add columns computed from the texts of ``rows``, a bounded amount of text at a time.
 
     ``measure`` takes a list of texts (None where null) and returns the new columns, named and
-    typed by ``schema``. The text column itself is dropped; the other columns are kept. Texts
+    typed by ``schema``. The text column itself is dropped unless ``keep_text`` is set; the other columns are kept. Texts
     longer than ``max_bytes`` form a list of their own, so none is ever cut.
     """
     from pyspark.sql.types import StructType
     from pyspark.sql.pandas.types import to_arrow_schema
 
     added = StructType.fromDDL(schema)
-    kept = StructType([f for f in rows.schema.fields if f.name != text])
+    kept = StructType([f for f in rows.schema.fields if keep_text or f.name != text])
     out = StructType([*kept.fields, *added.fields])
     arrow = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text))
-            others = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != text]
+            others = [batch.column(i) for i, n in enumerate(batch.schema.names) if keep_text or n != text]
             ends = np.cumsum(_sizes(texts))
             start = 0
             while start < len(texts):

@@ -35,19 +35,23 @@ class Encoder:
     """Token ids of texts by a tokenizer file.
 
     A byte-level tokenizer treats a blank and the word after it apart from all that comes before,
-    so each distinct word is encoded once and remembered. Other tokenizers get whole texts.
-    Strings of special tokens count as ordinary text.
+    so each distinct word is encoded once and remembered. Other tokenizers get whole texts, and so
+    do texts that contain the string of a special or added token, which becomes that token. With
+    ``special_tokens=False`` strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, end_id: int, max_remembered: int = 1_000_000):
+    def __init__(self, path: str, end_id: int, max_remembered: int = 1_000_000, special_tokens: bool = True):
         # Spark runs a worker for each core; threads of the tokenizer would only get in their way.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.end = np.array([end_id], np.uint32).tobytes()
+        self.tokenizer.encode_special_tokens = not special_tokens
+        self.dtype = id_type(path)
+        self.end = np.array([end_id], self.dtype).tobytes()
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        added = [re.escape(t["content"]) for t in settings.get("added_tokens", []) if special_tokens or not t["special"]]
+        self.added = re.compile("|".join(added) or r"(?!)")
         split = settings.get("pre_tokenizer") or {}
         self.by_word = (
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
@@ -61,7 +65,7 @@ class Encoder:
             self.token_bytes[i] = len(token)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _word_ids(self, words: list[str], lot: int = 500) -> list[bytes]:
         """The ids of each word with a blank before it. Lots of words are encoded as one text and parted by
@@ -70,20 +74,24 @@ class Encoder:
         out = []
         for own, ids in zip(lots, self._ids(["".join(own) for own in lots]), strict=True):
             ends = np.cumsum([len(w.encode()) for w in own])
-            covered = np.cumsum(self.token_bytes[np.frombuffer(ids, np.uint32)])
+            covered = np.cumsum(self.token_bytes[np.frombuffer(ids, self.dtype)])
             last = np.searchsorted(covered, ends)
             if covered[-1] != ends[-1] or (covered[last] != ends).any():  # a token reaches over a word's end
                 out += self._ids(own)
                 continue
-            cuts = [0, *((last + 1) * 4).tolist()]
+            cuts = [0, *((last + 1) * np.dtype(self.dtype).itemsize).tolist()]
             out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
         return out
 
     def encode(self, texts: list) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers, closed by the end id; null counts as empty."""
+        """Each text's ids as little-endian numbers of ``dtype``, closed by the end id; null counts as empty."""
         texts = [t or "" for t in texts]
-        if not self.by_word:
-            return [ids + self.end for ids in self._ids(texts)]
+        whole = [i for i, t in enumerate(texts) if not self.by_word or self.added.search(t)]
+        if whole:
+            out = self.encode(["" if i in set(whole) else t for i, t in enumerate(texts)]) if len(whole) < len(texts) else [b""] * len(texts)
+            for i, ids in zip(whole, self._ids([texts[i] for i in whole]), strict=True):
+                out[i] = ids + self.end
+            return out
         split = [t.split(" ") for t in texts]
         distinct = set(chain.from_iterable(words[1:] for words in split))
         if any(not w or w[0].isspace() for w in distinct):
@@ -101,19 +109,27 @@ class Encoder:
         return [b"".join([first, *map(known.__getitem__, words), self.end]) for first, words in zip(firsts, rest, strict=True)]
 
 
+@cache
+def id_type(path: str) -> type:
+    """The smallest type that holds every id of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return np.uint16 if max(Tokenizer.from_file(path).get_vocab().values(), default=0) < 1 << 16 else np.uint32
+
+
 @cache
 def _encoder(path: str, end_id: int) -> Encoder:
     """One encoder for each Python worker, so that words stay remembered from task to task."""
     return Encoder(path, end_id)
 
 
-def _count_ids(tokens: DataFrame) -> np.ndarray:
+def _count_ids(tokens: DataFrame, dtype: type) -> np.ndarray:
     """How often each id occurs: one small table for each task, summed by Spark."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16), minlength=len(total))
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype), minlength=len(total))
             found[: len(total)] += total
             total = found
         ids = np.flatnonzero(total)
@@ -132,29 +148,28 @@ def write_token_files(
     """Encode every whole text and write the blocks to ``path``/blocks and the code to ``path``/code.
 
     Null texts count as empty and hold the end id alone. Rows that share an id all get a block, in
-    any order; null ids come first. The vocabulary may have up to 65,536 ids.
+    any order; null ids come first.
     """
+    dtype = id_type(tokenizer)
 
     def encode(texts: list) -> dict[str, list]:
-        ids = [np.frombuffer(x, np.uint32) for x in _encoder(tokenizer, end_id).encode(texts)]
-        if max(x.max() for x in ids) > 65535:
-            raise ValueError("token ids over 65,535 are not supported")
-        return {"ids": [x.astype(np.uint16).tobytes() for x in ids]}
+        return {"ids": _encoder(tokenizer, end_id).encode(texts)}
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     # Large lots of text repeat more of their words.
     tokens = written(map_texts(rows, encode, "ids binary", max_bytes=8_000_000), "token-ids")
-    lengths = code_lengths(_count_ids(tokens))
+    lengths = code_lengths(_count_ids(tokens, dtype))
     code = documents.sparkSession.sparkContext.broadcast(HuffmanCode(lengths))
 
     def pack(ids: list) -> dict[str, list]:
-        n_ids = np.array([len(x) // 2 for x in ids], np.int64)
-        bits, checkpoints = code.value.encode(np.frombuffer(b"".join(ids), np.uint16), n_ids, CHECKPOINT_IDS)
+        n_ids = np.array([len(x) // np.dtype(dtype).itemsize for x in ids], np.int64)
+        bits, checkpoints = code.value.encode(np.frombuffer(b"".join(ids), dtype), n_ids, CHECKPOINT_IDS)
         return {"n_tokens": n_ids, "bits": bits, "checkpoints": checkpoints}
 
-    blocks = map_texts(tokens, pack, "n_tokens long, bits binary, checkpoints array<long>", text="ids")
+    # In order first: finding the ranges reads the rows once more, which must not pack them twice.
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
-        blocks.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+        map_texts(ordered, pack, "n_tokens long, bits binary, checkpoints array<long>", text="ids")
         .withColumn("part", F.spark_partition_id())
         .withColumn("place", F.monotonically_increasing_id())
         .write.parquet(f"{path}/blocks")
