@@ -11,23 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.decontamination import without_leaks
 from ledgerflow.llm.mixing import mixed_documents
-from ledgerflow.llm.near_duplicates import near_duplicate_groups
+from ledgerflow.llm.near_duplicates import without_near_duplicates
 from ledgerflow.llm.queries import tokenized
-from ledgerflow.llm.repetition import repetition_quality
+from ledgerflow.llm.repetition import without_repetition
 from ledgerflow.llm.texts import written
 from ledgerflow.sources.landed import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the quality rules reject."""
-    kept = repetition_quality(docs.select("doc_id", "text")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without_repetition(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
