@@ -36,3 +36,12 @@ def round_amount(col: Column | str, scale: int = 2) -> Column:
 def nan_to_null(col: Column | str) -> Column:
     """NULL in place of NaN; other values unchanged."""
     return F.nanvl(_col(col), F.lit(None).cast("double"))
+
+
+def exact_amount(col: Column | str) -> Column:
+    """The amount as the decimal number that its shortest text shows, for sums that must come out exactly.
+
+    Takes up to 32 digits before the point and six after it; NaN and infinities become NULL.
+    """
+    col = _col(col)
+    return F.when(~F.isnan(col) & (F.abs(col) < F.lit(float("inf"))), col.cast("string").cast(T.DecimalType(38, 6)))

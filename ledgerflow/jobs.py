@@ -29,8 +29,10 @@ from ledgerflow.operators.lookup import expand_relation
 from ledgerflow.operators.preview import preview
 from ledgerflow.operators.union import stack
 from ledgerflow.plans import actuals as _actuals
+from ledgerflow.plans import chart_tree as _chart_tree
 from ledgerflow.plans import currency as _currency
 from ledgerflow.plans import ledger as _ledger
+from ledgerflow.plans import open_items as _open_items
 from ledgerflow.plans import plan_lines as _plans
 from ledgerflow.plans import reports as _reports
 from ledgerflow.plans import revisions as _revisions
@@ -47,6 +49,7 @@ from ledgerflow.schemas import (
 )
 from ledgerflow.session import shared_dir
 from ledgerflow.sinks.targets import FolderTarget, replace_table
+from ledgerflow.sinks.versions import VersionedFolder
 from ledgerflow.sources import exports as _exports
 from ledgerflow.sources import workbooks as _workbooks
 from ledgerflow.sources.landed import Landed, table_glob
@@ -57,6 +60,9 @@ from ledgerflow.streaming import upsert as _upsert
 # Cut-off of the as-of reports: forecasts for months before it are stale.
 AS_OF = "2025-07-01"
 
+# The closing day that open items are listed at.
+CLOSING = "2025-12-31"
+
 # The earlier publication that later journal exports are merged into and compared with.
 REFRESHED_AT = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
 
@@ -369,14 +375,14 @@ def current_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger published from the journal lines written before ``REFRESHED_AT``, then brought up to
-    date with those written since. Each run publishes a new table, so a failed one leaves the last."""
+    date in place with those written since."""
     t = Landed(spark, folder)
     late = F.col("write_date") >= F.lit(REFRESHED_AT)
-    first = _revisions.dated_actuals(t.move_lines.where(~late), t.erp_accounts, t.account_chart)
+    published = VersionedFolder(spark, tables_target(spark, folder, "refresh").root)
     plans = with_statement(_ledger.plan_rows(t.forecast_plan, t.budget_plan, t.account_chart))
-    published = _published(spark, folder, first.unionByName(plans.select(*LEDGER_COLUMNS), allowMissingColumns=True), "ledger_first", "refresh")
-    refreshed = _revisions.refresh_ledger(published, t.move_lines.where(late), t.erp_accounts, t.account_chart)
-    return _published(spark, folder, refreshed, "ledger_refreshed", "refresh").select(*LEDGER_COLUMNS)
+    _revisions.publish_ledger(published, _revisions.dated_actuals(t.move_lines.where(~late), t.erp_accounts, t.account_chart), plans)
+    _revisions.refresh_ledger(published, t.move_lines.where(late), t.erp_accounts, t.account_chart)
+    return published.read("ledger").select(*LEDGER_COLUMNS)
 
 
 def restated_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,6 +404,17 @@ def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.trial_balance(t.move_lines, t.erp_accounts)
 
 
+def chart_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly totals of every chart account with all accounts below it."""
+    t = Landed(spark, folder)
+    return _chart_tree.chart_subtotals(t.move_lines, t.erp_accounts, t.forecast_plan, t.budget_plan, t.account_chart)
+
+
+def open_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Debits and credits that settle each other on every account, and what is open at ``CLOSING``."""
+    return _open_items.open_items(Landed(spark, folder).move_lines, CLOSING)
+
+
 def statement_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Actual, forecast and budget totals per statement, category and month, with actual minus budget."""
     return _reports.statement_variance(_ledger_of(Landed(spark, folder)))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import flip_sign
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.operators.current import latest_versions
-from ledgerflow.operators.lookup import fits_broadcast
 from ledgerflow.plans.actuals import labelled_lines, to_ledger_rows
-from ledgerflow.schemas import ACTUALS
+from ledgerflow.sinks.versions import Version, VersionedFolder
 
 
 def dated_actuals(export: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
@@ -23,21 +22,45 @@ def dated_actuals(export: DataFrame, accounts: DataFrame, chart: DataFrame) -> D
     return to_ledger_rows(labelled_lines(latest_versions(export), accounts, chart), "write_date")
 
 
-def refresh_ledger(ledger: DataFrame, export: DataFrame, accounts: DataFrame, chart: DataFrame) -> DataFrame:
-    """Merge a journal export into a published ledger.
+# Journal lines whose ids lie this close share a part of the published ledger. A part is what a refresh writes anew.
+LINES_PER_PART = 1_000_000
+PLANS = "plans"
 
-    ``ledger`` has the ledger columns and ``write_date``, which is NULL in plan rows. A line of the
-    export replaces the ledger's row of the same line unless that one is newer, so merging an export
-    twice changes nothing. Only the rows that the export brings again are shuffled; all others,
-    plan rows included, pass through as they are, while the export's ids fit a broadcast.
+
+def in_parts(rows: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """Add ``part``, the range of ids that a journal line belongs to.
+
+    An ERP numbers its lines in order, so those revised lately are mostly the latest and share few parts.
+    """
+    return rows.withColumn("part", F.floor(F.col("id").cast("long") / lines_per_part))
+
+
+def publish_ledger(folder: VersionedFolder, actuals: DataFrame, plans: DataFrame, lines_per_part: int = LINES_PER_PART) -> Version:
+    """Publish a ledger that :func:`refresh_ledger` can bring up to date.
+
+    ``actuals`` are those of :func:`dated_actuals`; ``plans`` have the ledger's columns.
+    """
+    lines = folder.write(in_parts(actuals, lines_per_part).repartition("part"), "ledger", "part")
+    plans = plans.unionByName(actuals.limit(0), allowMissingColumns=True).select(*actuals.columns)
+    return folder.publish(folder.latest(), {"ledger": lines.replacing({PLANS: folder.write(plans, "ledger").parts[""]})})
+
+
+def refresh_ledger(
+    folder: VersionedFolder, export: DataFrame, accounts: DataFrame, chart: DataFrame, lines_per_part: int = LINES_PER_PART
+) -> Version:
+    """Merge a journal export into the published ledger.
+
+    A line of the export replaces the ledger's row of the same line unless that one is newer, so merging
+    an export twice changes nothing. Only parts that the export has lines of are read and written; all others,
+    plan rows included, keep their files. Readers see the old ledger until the new one is complete.
+    ``lines_per_part`` must be that of the first publication.
     """
-    ids = export.select(F.col("id").cast("string").alias("id"), F.lit(ACTUALS).alias("version")).distinct()
-    if fits_broadcast(ids):
-        ids = F.broadcast(ids)
-    again = ledger.join(ids, ["id", "version"], "left_semi").select(*ledger.columns)
-    others = ledger.join(ids, ["id", "version"], "left_anti").select(*ledger.columns)
-    merged = latest_versions(again.unionByName(dated_actuals(export, accounts, chart)))
-    return others.unionByName(merged)
+    base = folder.latest()
+    fresh = in_parts(dated_actuals(export, accounts, chart), lines_per_part)
+    touched = {str(row["part"]) for row in in_parts(export.select("id"), lines_per_part).select("part").distinct().collect()}
+    old = in_parts(folder.read("ledger", base, touched), lines_per_part)
+    merged = latest_versions(old.unionByName(fresh), by="part")
+    return folder.publish(base, {"ledger": base.tables["ledger"].replacing(folder.write(merged, "ledger", "part").parts)})
 
 
 def restated_months(journal: DataFrame, accounts: DataFrame, chart: DataFrame, published_at: dt.datetime) -> DataFrame:

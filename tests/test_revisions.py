@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerflow.plans.currency import in_group_currency
-from ledgerflow.plans.revisions import dated_actuals, refresh_ledger, restated_months
-from ledgerflow.schemas import MOVE_LINES_SCHEMA
+from ledgerflow.plans.revisions import dated_actuals, publish_ledger, refresh_ledger, restated_months
+from ledgerflow.schemas import LEDGER_COLUMNS, MOVE_LINES_SCHEMA
+from ledgerflow.sinks.versions import VersionedFolder
 from tests.compare import normalized
 from tests.test_bad_input import ACCOUNTS, CHART
 
@@ -27,13 +28,16 @@ def _sides(spark):
     return spark.createDataFrame([(7, "512100", "Bank", "t", 1, False), (8, "600000", "Buy", "t", 1, False)], ACCOUNTS), chart
 
 
-def test_refreshing_equals_one_run_and_repeats_safely(spark):
+def test_refreshing_equals_one_run_and_repeats_safely(spark, scratch):
     accounts, chart = _sides(spark)
     first, second = (spark.createDataFrame(x, MOVE_LINES_SCHEMA) for x in (FIRST, SECOND))
     published = dated_actuals(first, accounts, chart)
     # A made-up plan row whose id equals that of a revised line must stay.
-    plan = published.where("id = '1'").selectExpr(*[f"'Budget' as {c}" if c == "version" else f"null as {c}" if c == "write_date" else c for c in published.columns])
-    ledger = refresh_ledger(published.unionByName(plan), second, accounts, chart)
+    plan = published.where("id = '1'").selectExpr(*["'Budget' as version" if c == "version" else c for c in LEDGER_COLUMNS])
+    folder = VersionedFolder(spark, scratch)
+    publish_ledger(folder, published, plan, lines_per_part=2)
+    refresh_ledger(folder, second, accounts, chart, lines_per_part=2)
+    ledger = folder.read("ledger")
     got = {(r["id"], r["version"]): (r["date"], r["statement"], r["balance"]) for r in ledger.collect()}
     assert got == {
         ("1", "Actuals"): (dt.date(2025, 2, 10), "Hors bilan", -11.0),
@@ -42,7 +46,21 @@ def test_refreshing_equals_one_run_and_repeats_safely(spark):
         ("3", "Actuals"): (None, "", -1.0),
     }
     for merged in (first, second):
-        assert normalized(refresh_ledger(ledger, merged, accounts, chart).collect()) == normalized(ledger.collect())
+        refresh_ledger(folder, merged, accounts, chart, lines_per_part=2)
+        assert normalized(folder.read("ledger").collect()) == normalized(ledger.collect())
+
+
+def test_a_refresh_leaves_other_files_alone(spark, scratch):
+    accounts, chart = _sides(spark)
+    lines = spark.createDataFrame([_line(i, 7, "2025-01-10", 1.0, OLD) for i in range(40)], MOVE_LINES_SCHEMA)
+    folder = VersionedFolder(spark, scratch)
+    actuals = dated_actuals(lines, accounts, chart)
+    publish_ledger(folder, actuals, actuals.drop("write_date").limit(3), lines_per_part=10)
+    before = set(folder.read("ledger").inputFiles())
+    refresh_ledger(folder, spark.createDataFrame([_line(25, 8, "2025-01-10", 5.0, NEW), _line(41, 8, "2025-01-10", 5.0, NEW)], MOVE_LINES_SCHEMA), accounts, chart, lines_per_part=10)
+    after = set(folder.read("ledger").inputFiles())
+    assert len(before - after) == 1 and "part=2" in (before - after).pop()
+    assert len(after - before) == 2 and folder.read("ledger").count() == 44
 
 
 def test_restated_months(spark):
