@@ -55,6 +55,7 @@ from ledgerflow.sources import workbooks as _workbooks
 from ledgerflow.sources.landed import Landed, table_glob
 from ledgerflow.sources.workbook_files import read_sheet_of_files
 from ledgerflow.streaming import classify as _stream
+from ledgerflow.streaming import totals as _totals
 from ledgerflow.streaming import upsert as _upsert
 
 # Cut-off of the as-of reports: forecasts for months before it are stale.
@@ -578,3 +579,14 @@ def journal_upsert(spark: SparkSession, folder: str) -> DataFrame:
     _upsert.start_upsert_stream(lines, f"{area}/current_lines", f"{area}/checkpoint").awaitTermination()
     return _upsert.read_current(spark, f"{area}/current_lines")
 
+
+
+def live_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly statement totals kept up to date while journal lines arrive as a stream; returns
+    them once all landed lines are in."""
+    t = Landed(spark, folder)
+    area = stream_area(spark, "live_statement_totals", folder)
+    totals = VersionedFolder(spark, f"{area}/totals")
+    lines = _stream.read_lines_stream(spark, table_glob(folder, "move_lines"))
+    _totals.start_totals_stream(lines, totals, t.erp_accounts, t.account_chart, f"{area}/checkpoint").awaitTermination()
+    return _totals.live_totals(totals, with_statement(_ledger.plan_rows(t.forecast_plan, t.budget_plan, t.account_chart)))

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from ledgerflow.operators.current import latest_versions
 from ledgerflow.plans.actuals import classify_actuals
+from ledgerflow.plans.reports import statement_monthly_totals
 from ledgerflow.schemas import LEDGER_SCHEMA, MOVE_LINES_SCHEMA
+from ledgerflow.sinks.versions import VersionedFolder
 from ledgerflow.streaming.classify import classify_stream, read_lines_stream, start_classify_stream
+from ledgerflow.streaming.totals import live_totals, start_totals_stream
 from ledgerflow.streaming.upsert import merge_batch, read_current, start_upsert_stream
 from tests import golden
+from tests.compare import normalized
 
 
 def _rows(df):
@@ -77,3 +82,24 @@ def test_upsert_keeps_latest_version_whatever_the_batching(spark, scratch):
     lines = read_lines_stream(spark, landing + "/*")
     start_upsert_stream(lines, table, checkpoint + "-new").awaitTermination()
     assert _rows(read_current(spark, table)) == expected
+
+
+def test_live_totals_after_each_batch_and_restart(spark, scratch):
+    chart, accounts, _, _, _ = golden.frames(spark)
+    codes = [r["id"] for r in accounts.where("code is not null and code rlike '^[0-9]{5}'").collect()]
+    rng = random.Random(5)
+    lines = [_line(rng.randrange(40), rng.choice([0.1, 1e9, -3.25]), T0 + dt.timedelta(hours=i), rng.choice(["2024-01-10", "2024-02-10", "n/a"]), rng.choice([None, *codes])) for i in range(90)]
+    rng.shuffle(lines)
+    landing = os.path.join(scratch, "landing")
+    totals = VersionedFolder(spark, os.path.join(scratch, "totals"))
+    none = classify_actuals(spark.createDataFrame([], MOVE_LINES_SCHEMA), accounts, chart)
+    assert live_totals(totals, none).count() == 0
+    for n in range(0, 90, 30):
+        spark.createDataFrame(lines[n : n + 30], MOVE_LINES_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"batch-{n:03d}"))
+        arrived = spark.createDataFrame(lines[: n + 30], MOVE_LINES_SCHEMA)
+        expected = normalized(statement_monthly_totals(classify_actuals(latest_versions(arrived), accounts, chart)).collect())
+        # The last start has lost its checkpoint and reads everything again.
+        checkpoint = os.path.join(scratch, "ck" if n < 60 else "new")
+        stream = read_lines_stream(spark, landing + "/*", max_files_per_trigger=1)
+        start_totals_stream(stream, totals, accounts, chart, checkpoint, lines_per_part=10).awaitTermination()
+        assert expected and normalized(live_totals(totals, none).collect()) == expected
