@@ -29,11 +29,14 @@ from ledgerflow.operators.lookup import expand_relation
 from ledgerflow.operators.preview import preview
 from ledgerflow.operators.union import stack
 from ledgerflow.plans import actuals as _actuals
+from ledgerflow.plans import anomalies as _anomalies
 from ledgerflow.plans import chart_tree as _chart_tree
 from ledgerflow.plans import currency as _currency
+from ledgerflow.plans import differences as _differences
 from ledgerflow.plans import ledger as _ledger
 from ledgerflow.plans import open_items as _open_items
 from ledgerflow.plans import plan_lines as _plans
+from ledgerflow.plans import plan_rounding as _plan_rounding
 from ledgerflow.plans import reports as _reports
 from ledgerflow.plans import revisions as _revisions
 from ledgerflow.plans import run as _run
@@ -48,6 +51,7 @@ from ledgerflow.schemas import (
     PREFIX_LENGTHS,
 )
 from ledgerflow.session import shared_dir
+from ledgerflow.staging import written
 from ledgerflow.sinks.targets import FolderTarget, replace_table
 from ledgerflow.sinks.versions import VersionedFolder
 from ledgerflow.sources import exports as _exports
@@ -366,12 +370,20 @@ def statement_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.statement_monthly_totals(_ledger_of(Landed(spark, folder)))
 
 
+def _current_ledger(t: Landed) -> DataFrame:
+    """The ledger with each journal line in its latest version only."""
+    lines = _current.latest_versions(t.move_lines)
+    return _ledger.build_ledger(lines, t.erp_accounts, t.forecast_plan, t.budget_plan, t.account_chart)
+
+
+def statement_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The four statements with a line per category and scenario and a column per month."""
+    return _reports.statement_sheet(_current_ledger(Landed(spark, folder)), 2024, 2026)
+
+
 def current_statement_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Statement totals by month and scenario, each journal line counted once in its latest version."""
-    t = Landed(spark, folder)
-    lines = _current.latest_versions(t.move_lines)
-    ledger = _ledger.build_ledger(lines, t.erp_accounts, t.forecast_plan, t.budget_plan, t.account_chart)
-    return _reports.statement_monthly_totals(ledger)
+    return _reports.statement_monthly_totals(_current_ledger(Landed(spark, folder)))
 
 
 def ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -405,6 +417,33 @@ def trial_balance(spark: SparkSession, folder: str) -> DataFrame:
     return _reports.trial_balance(t.move_lines, t.erp_accounts)
 
 
+def export_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines added, changed or removed between the journal as exported at ``REFRESHED_AT`` and now.
+
+    Cancelled lines are taken as deleted from the later export.
+    """
+    lines = Landed(spark, folder).move_lines
+    before = written(_current.latest_versions(lines.where(F.col("write_date") < F.lit(REFRESHED_AT))), "export-before")
+    after = written(_current.latest_versions(lines).where("parent_state <> 'cancel'"), "export-after")
+    return _differences.export_differences(before, after)
+
+
+def rounded_plan_that_adds_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan amounts rounded to cents whose months add up to the rounded year."""
+    t = Landed(spark, folder)
+    return _plan_rounding.rounded_plan(t.forecast_plan, FORECAST).unionByName(_plan_rounding.rounded_plan(t.budget_plan, BUDGET))
+
+
+def repeated_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal lines that were probably posted twice."""
+    return _anomalies.repeated_postings(Landed(spark, folder).move_lines)
+
+
+def unusual_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Journal lines whose amount is far from what is usual on their account."""
+    return _anomalies.unusual_amounts(Landed(spark, folder).move_lines)
+
+
 def chart_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals of every chart account with all accounts below it."""
     t = Landed(spark, folder)

@@ -113,6 +113,21 @@ def statement_monthly_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def statement_sheet(ledger: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """The published statements as finance reads them: a line per category and scenario, a column per month.
+
+    Columns are named as in the plan sheets (``m2025_01``), so the sheet can be unpivoted again; ``other`` holds
+    what is dated outside these years or not at all. Amounts are summed by month before they are laid out.
+    """
+    labels = ("statement", "category", "sub_category", "version")
+    years = range(first_year, last_year + 1)
+    column = F.when(F.year("date").between(first_year, last_year), F.date_format("date", "'m'yyyy_MM")).otherwise("other")
+    rows = ledger.where(F.col("statement").isin(*STATEMENTS.values()))
+    monthly = rows.groupBy(*labels, column.alias("column")).agg(F.sum("balance").alias("total"))
+    columns = [f"m{year}_{month:02d}" for year in years for month in range(1, 13)] + ["other"]
+    return monthly.groupBy(*labels).agg(*[F.max(F.when(F.col("column") == c, F.col("total"))).alias(c) for c in columns])
+
+
 def statement_variance(ledger: DataFrame) -> DataFrame:
     """Actual, forecast and budget totals per statement, category and month, with
     ``actual_vs_budget`` = actual total minus budget total (a missing side counts as 0).
