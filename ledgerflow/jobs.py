@@ -30,9 +30,12 @@ from ledgerflow.operators.preview import preview
 from ledgerflow.operators.union import stack
 from ledgerflow.plans import actuals as _actuals
 from ledgerflow.plans import anomalies as _anomalies
+from ledgerflow.plans import chart_change as _chart_change
 from ledgerflow.plans import chart_tree as _chart_tree
 from ledgerflow.plans import currency as _currency
 from ledgerflow.plans import differences as _differences
+from ledgerflow.plans import forecast_proposal as _proposal
+from ledgerflow.plans import history as _history
 from ledgerflow.plans import ledger as _ledger
 from ledgerflow.plans import open_items as _open_items
 from ledgerflow.plans import plan_lines as _plans
@@ -398,6 +401,17 @@ def ledger_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return published.read("ledger").select(*LEDGER_COLUMNS)
 
 
+def ledger_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each journal line with the time it was valid, merged from two exports of which
+    the later one comes first."""
+    t = Landed(spark, folder)
+    history = VersionedFolder(spark, tables_target(spark, folder, "history").root)
+    late = F.col("write_date") >= F.lit(REFRESHED_AT)
+    for export in (t.move_lines.where(late), t.move_lines.where(~late)):
+        _history.merge_history(history, export, t.erp_accounts, t.account_chart)
+    return history.read("history")
+
+
 def restated_months(spark: SparkSession, folder: str) -> DataFrame:
     """Actual totals by statement and month as published at ``REFRESHED_AT`` and as they are now."""
     t = Landed(spark, folder)
@@ -444,6 +458,18 @@ def unusual_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return _anomalies.unusual_amounts(Landed(spark, folder).move_lines)
 
 
+def chart_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What moves between statements if misspelt statement labels in the chart are put right."""
+    t = Landed(spark, folder)
+    changed = _chart_change.corrected_statements(t.account_chart)
+    return _chart_change.chart_change_impact(t.move_lines, t.erp_accounts, t.forecast_plan, t.budget_plan, t.account_chart, changed)
+
+
+def forecast_proposal(spark: SparkSession, folder: str) -> DataFrame:
+    """A forecast of every statement line for the year after ``CLOSING``, from current actuals."""
+    return _proposal.forecast_proposal(current_classified_actuals(spark, folder), CLOSING)
+
+
 def chart_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals of every chart account with all accounts below it."""
     t = Landed(spark, folder)

@@ -19,3 +19,5 @@ def test_command_line_run(spark, small, scratch, capsys):
     main(["--landed", small, "--target", target, "--as-of", "2025-07-01"])
     cut = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert int(cut["ledger"]) <= int(first["ledger"])
+    main(["--landed", small, "--target", f"versions:{scratch}/versions"])
+    assert dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines()) == first
