@@ -1,15 +1,16 @@
 """The main text of web pages, found by tag-path ratios.
 
 Every block of text has a path of tags from the root. Text length and punctuation are
-aggregated per path, smoothed over the page order, and fused into one weight. An article or main
-element that holds most of the weight is the content. Elsewhere the content is all paths whose
-weight passes a threshold, the element that holds most of the weight, and the text between them.
+aggregated per path, smoothed over the page order, and fused into one weight. The content is all paths
+whose weight passes a threshold and the text between them, within the article that holds most of the
+weight, or on pages without one together with the element that does.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,7 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = _HEADINGS | {"p", "li", "dt", "dd", "td", "th", "caption", "figcaption", "blockquote", "pre"}
 _MAIN = {"article", "main"}
 # Elements and names of page furniture.
-_FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
+_FURNITURE = {"nav", "footer", "aside", "button", "dialog", "menu", "head"}
 _NAMED = re.compile(
     r"""\b(?:class|id|role)\s*=\s*(?:"|')?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|banner|promo\w*|cookies?|consent|notices?"""
     r"""|comments?|replies|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|share|sharing|social|related|newsletter|subscribe"""
@@ -45,100 +46,172 @@ _NAMED = re.compile(
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，]")
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order, each with its path of block elements, without page furniture."""
-    blocks: list[tuple[tuple[str, ...], str]] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they are page furniture
-    parts: list[str] = []
-    at = 0
-
-    def close() -> None:
-        text = " ".join("".join(parts).split())
-        parts.clear()
-        if text and not (stack and stack[-1][1]):
-            blocks.append((tuple(name for name, _ in stack), text))
-
-    for m in _MARKUP.finditer(page):
-        if m.start() > at:
-            parts.append(html.unescape(page[at : m.start()]))
-        at = m.end()
-        if not m[3]:
-            continue
-        name = m[3].lower()
-        if name == "br":
-            parts.append(" ")
-        if name in _INLINE and not (m[4] and _NAMED.search(m[4])) and (name, True) not in stack[-1:]:
-            continue
+class Page:
+    """A page's elements and its blocks of text in order.
+
+    Elements and paths are numbered as they open, so each follows its parent. ``blocks`` has (element, text).
+    """
+
+    def __init__(self, page: str):
+        self.parent, self.path, self.furniture, self.certain = [-1], [0], [False], [False]
+        self.above, self.name = [0], [""]  # of each path
+        self.mains: list[int] = []
+        self.blocks: list[tuple[int, str]] = []
+        paths: dict[tuple[int, str], int] = {}
+        open_names: Counter[str] = Counter()
+        stack, parts, at = [0], [], 0
+
+        def close() -> None:
+            text = " ".join("".join(parts).split())
+            parts.clear()
+            if text:
+                self.blocks.append((stack[-1], text))
+
+        for m in _MARKUP.finditer(page):
+            if m.start() > at:
+                parts.append(html.unescape(page[at : m.start()]))
+            at = m.end()
+            if not m[3]:
+                continue
+            name = m[3].lower()
+            if name == "br":
+                parts.append(" ")
+            innermost = self.name[self.path[stack[-1]]]
+            if name in _INLINE and not (m[4] and _NAMED.search(m[4])) and not (name == innermost and self.furniture[stack[-1]]):
+                continue
+            close()
+            if m[2]:
+                while open_names[name]:
+                    closed = self.name[self.path[stack.pop()]]
+                    open_names[closed] -= 1
+                    if closed == name:
+                        break
+            elif name not in _VOID:
+                if innermost in _ENDS.get(name, ()) or (innermost == "p" and name not in _INLINE):
+                    open_names[self.name[self.path[stack.pop()]]] -= 1
+                within = stack[-1]
+                path = paths.setdefault((self.path[within], name), len(self.name))
+                if path == len(self.name):
+                    self.above.append(self.path[within])
+                    self.name.append(name)
+                certain = name in _FURNITURE
+                header = name == "header" and not any(open_names[n] for n in _MAIN)
+                named = bool(m[4]) and name not in ("html", "body") and bool(_NAMED.search(m[4]))
+                if name in _MAIN:
+                    self.mains.append(len(self.parent))
+                stack.append(len(self.parent))
+                open_names[name] += 1
+                self.parent.append(within)
+                self.path.append(path)
+                self.certain.append(certain)
+                self.furniture.append(certain or header or named or name == "form")
+        parts.append(html.unescape(page[at:]))
         close()
-        if m[2]:
-            names = [n for n, _ in stack]
-            if name in names:
-                del stack[len(names) - 1 - names[::-1].index(name) :]
-        elif name not in _VOID:
-            if stack and (stack[-1][0] in _ENDS.get(name, ()) or (stack[-1][0] == "p" and name not in _INLINE)):
-                stack.pop()
-            furniture = name in _FURNITURE or (name == "header" and not any(n in _MAIN for n, _ in stack))
-            named = bool(m[4]) and name not in ("html", "body") and bool(_NAMED.search(m[4]))
-            stack.append((name, furniture or named or bool(stack and stack[-1][1])))
-    parts.append(html.unescape(page[at:]))
-    close()
-    return blocks
-
-
-def block_weights(blocks: list[tuple[tuple[str, ...], str]]) -> list[float]:
+
+    def without_furniture(self) -> list[tuple[int, str]]:
+        """The blocks outside page furniture, each with its path.
+
+        Tags and names only suggest what is furniture. What surrounds the page's longest article is none, whatever it
+        is called, nor is what holds most of a page that has little text elsewhere.
+        """
+
+        def spread(furniture: list[bool]) -> list[bool]:
+            for element in range(1, len(furniture)):
+                furniture[element] |= furniture[self.parent[element]]
+            return furniture
+
+        size = [0] * len(self.parent)
+        for element, text in self.blocks:
+            size[element] += len(text)
+        for element in range(len(size) - 1, 0, -1):
+            size[self.parent[element]] += size[element]
+        furniture = self.furniture.copy()
+        main = max(self.mains, key=size.__getitem__, default=0)
+        outside = spread(furniture.copy())
+        left = sum(len(text) for element, text in self.blocks if not outside[element])
+        if main and 4 * size[main] >= size[0]:
+            while main > 0:
+                furniture[main] = False
+                main = self.parent[main]
+        elif 5 * left < size[0]:
+            furniture = [f and (sure or 2 * n < size[0]) for f, sure, n in zip(furniture, self.certain, size, strict=True)]
+        furniture = spread(furniture)
+        return [(self.path[element], text) for element, text in self.blocks if not furniture[element]]
+
+
+def block_weights(blocks: list[tuple[int, str]]) -> list[float]:
     """The ratio of each block's path, smoothed over the page order."""
-    length: dict[tuple[str, ...], int] = {}
-    marks: dict[tuple[str, ...], int] = {}
-    nodes: dict[tuple[str, ...], int] = {}
+    length, marks, nodes = Counter(), Counter(), Counter()
     for path, text in blocks:
-        length[path] = length.get(path, 0) + len(text)
-        marks[path] = marks.get(path, 0) + len(_PUNCTUATION.findall(text))
-        nodes[path] = nodes.get(path, 0) + 1
+        length[path] += len(text)
+        marks[path] += len(_PUNCTUATION.findall(text))
+        nodes[path] += 1
     ratio = [length[p] / nodes[p] * (1 + marks[p] / nodes[p]) for p, _ in blocks]
     return [sum(ratio[max(0, i - 1) : i + 2]) / len(ratio[max(0, i - 1) : i + 2]) for i in range(len(ratio))]
 
 
-def content_element(blocks: list[tuple[tuple[str, ...], str]], smooth: list[float], share: float = 0.6) -> tuple[str, ...]:
-    """The path of the element that holds most of the weight."""
-    weight: dict[tuple[str, ...], float] = {}
+def content_path(page: Page, blocks: list[tuple[int, str]], smooth: list[float], share: float = 0.6) -> int:
+    """The path that holds most of the weight."""
+    n = len(page.name)
+    within, texts, depth, main = [0.0] * n, [0] * n, [0] * n, [0] * n
     for (path, _), w in zip(blocks, smooth, strict=True):
-        for depth in range(len(path)):
-            weight[path[:depth]] = weight.get(path[:depth], 0) + w
-    total = sum(smooth)
-    best = max((p for p in weight if weight[p] >= share * total), key=lambda p: (len(p), weight[p]), default=())
-    for depth, name in enumerate(best):
-        if name in _MAIN:
-            return best[: depth + 1]
+        within[path] += w
+        texts[path] += page.name[path] not in _HEADINGS
+    own = within.copy()
+    for path in range(n - 1, 0, -1):
+        within[page.above[path]] += within[path]
+        texts[page.above[path]] += texts[path]
+    for path in range(1, n):
+        above = page.above[path]
+        depth[path] = depth[above] + 1
+        main[path] = main[above] or (path if page.name[path] in _MAIN else 0)
+    below = [a - b for a, b in zip(within, own, strict=True)]
+    best = max((p for p in range(n) if below[p] >= share * within[0]), key=lambda p: (depth[p], below[p]), default=0)
+    if main[best]:
+        return main[best]
     # A heading may stand beside the element that holds the rest of its article.
-    while best and all(p[: len(best)] == best or p[-1] in _HEADINGS for p, _ in blocks if p[: len(best) - 1] == best[:-1]):
-        best = best[:-1]
+    while best and texts[page.above[best]] == texts[best]:
+        best = page.above[best]
     return best
 
 
-def content_blocks(blocks: list[tuple[tuple[str, ...], str]]) -> list[str]:
+def content_blocks(page: Page) -> list[str]:
     """The texts of the blocks that belong to the content, in page order."""
+    blocks = page.without_furniture()
+    if not blocks:
+        return []
     smooth = block_weights(blocks)
-    element = content_element(blocks, smooth)
-    inside = [path[: len(element)] == element for path, _ in blocks]
-    if not _MAIN.intersection(element):
-        weights: dict[tuple[str, ...], list[float]] = {}
-        for (path, _), w in zip(blocks, smooth, strict=True):
-            weights.setdefault(path, []).append(w)
-        # As usual for such ratios, the threshold is their standard deviation.
-        threshold = pstdev(smooth)
-        passing = {path for path, w in weights.items() if fmean(w) >= threshold}
-        inside = [known or path in passing for known, (path, _) in zip(inside, blocks, strict=True)]
-        first, last = inside.index(True), len(inside) - 1 - inside[::-1].index(True)
-        while first and blocks[first - 1][0][-1:] and blocks[first - 1][0][-1] in _HEADINGS:
-            first -= 1
-        inside = [known or (first <= i <= last and bool(_PROSE.intersection(path))) for i, (known, (path, _)) in enumerate(zip(inside, blocks, strict=True))]
-    return [text for known, (_, text) in zip(inside, blocks, strict=True) if known]
+    element = content_path(page, blocks, smooth)
+    inside, prose, article = ([False] * len(page.name) for _ in range(3))
+    for path, name in enumerate(page.name):
+        above = page.above[path]
+        inside[path] = path == element or (path > 0 and inside[above])
+        prose[path] = name in _PROSE or prose[above]
+        article[path] = name in _MAIN or article[above]
+    if article[element]:
+        blocks, smooth = zip(*[(b, w) for b, w in zip(blocks, smooth, strict=True) if inside[b[0]]], strict=True)
+    weights: dict[int, list[float]] = {}
+    for (path, _), w in zip(blocks, smooth, strict=True):
+        weights.setdefault(path, []).append(w)
+    # As usual for such ratios, the threshold is their standard deviation.
+    threshold = pstdev(smooth)
+    passing = {path for path, w in weights.items() if fmean(w) >= threshold}
+    if article[element]:
+        # An article is kept from its first to its last heavy path, and all of its prose.
+        known = [path in passing or prose[path] for path, _ in blocks]
+    else:
+        known = [path in passing or inside[path] for path, _ in blocks]
+    if not any(known):
+        return [text for _, text in blocks]
+    first, last = known.index(True), len(known) - 1 - known[::-1].index(True)
+    while first and page.name[blocks[first - 1][0]] in _HEADINGS:
+        first -= 1
+    return [text for i, (path, text) in enumerate(blocks) if known[i] or (first <= i <= last and (prose[path] or article[element]))]
 
 
 def main_text(page: str | None) -> str:
     """The main text of a page: its content blocks in page order, joined by one blank."""
-    blocks = text_blocks(page) if page else []
-    return " ".join(content_blocks(blocks)) if blocks else ""
+    return " ".join(content_blocks(Page(page))) if page else ""
 
 
 def extract_text(pages: DataFrame, *, html: str = "html") -> DataFrame:
