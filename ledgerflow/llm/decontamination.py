@@ -67,12 +67,22 @@ def find_leaks(
     small = lambda df: F.broadcast(df) if fits_broadcast(df) else df
 
     shared = places.select("shingle", "place", "n_words").distinct()
-    windows = (
-        documents.select(F.col(doc_id).alias("doc_id"), _words(text).alias("all"))
-        .select("doc_id", "all", F.posexplode(_shingles("all")).alias("at", "shingle"))
+    # Only ids and places leave the first pass over the texts. Carrying a text's words along with each of
+    # them would take time by the square of its length.
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    places = (
+        texts.select("doc_id", _words("text").alias("all"))
+        .select("doc_id", F.posexplode(_shingles("all")).alias("at", "shingle"))
         .join(small(shared), "shingle")
-        .select("doc_id", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words", "all")
-        .select("doc_id", "start", "n_words", F.slice("all", F.col("start") + 1, F.col("n_words")).alias("words"))
+        .select(F.col("doc_id").alias("in_doc"), F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start"), "n_words")
+        .groupBy("in_doc")
+        .agg(F.collect_set(F.struct("start", "n_words")).alias("places"))
+    )
+    places = written(places, "leak-places")
+    windows = (
+        texts.join(small(places), F.col("doc_id").eqNullSafe(F.col("in_doc")))
+        .select("doc_id", "places", _words("text").alias("all"))
+        .select("doc_id", F.expr("inline(transform(places, p -> struct(p.start as start, p.n_words as n_words, slice(all, p.start + 1, p.n_words) as words)))"))
         .distinct()
         .withColumn("window", F.monotonically_increasing_id())
     )
