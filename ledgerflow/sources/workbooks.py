@@ -163,8 +163,9 @@ def named_plan_cells(rows: DataFrame, scenarios: dict[str, str]) -> DataFrame:
 
     One row per data row and month: workbook, version, id, account_number, account_name, date and
     balance. ``scenarios`` gives the version by the name of the workbook's folder. Every header other
-    than the four named ones is a month. Missing cells and spreadsheet errors are NULL. Fails the job
-    on another folder, a missing named column, a month that is no date or a number that is none.
+    than the four named ones is a month; a column without header and without values is none. Missing cells and
+    spreadsheet errors are NULL. Fails the job on another folder, a missing named column, a month that is no
+    date, a number that is none or an account number that is not whole.
     """
     folder = F.substring_index(F.substring_index("workbook", "/", -2), "/", 1)
     unknown = F.raise_error(F.concat(F.lit("no scenario for the folder of "), F.col("workbook")))
@@ -177,19 +178,23 @@ def named_plan_cells(rows: DataFrame, scenarios: dict[str, str]) -> DataFrame:
         absent = F.raise_error(F.concat(F.lit(f"no column {column} in "), F.col("workbook")))
         return F.when(place == 0, absent).otherwise(value(F.get("cells", (place - 1).cast("int"))))
 
+    account = cell_as_number(named("AccountNumberPCG"), where)
+    broken = F.raise_error(F.concat(F.lit("account number is not whole: "), account.cast("string"), F.lit(" at "), where))
     lines = rows.select(
         "workbook",
         version.alias("version"),
         named("ID").alias("id"),
-        cell_as_number(named("AccountNumberPCG"), where).cast("long").alias("account_number"),
+        F.when(account != F.floor(account), broken).otherwise(account.cast("long")).alias("account_number"),
         named("Description").alias("account_name"),
         where.alias("place"),
         "cells",
         F.posexplode("header").alias("pos", "month"),
     )
-    months = lines.where(F.col("month").isNull() | ~F.col("month").isin(*PLAN_HEADER))
+    cell = value(F.get("cells", F.col("pos")))
+    unnamed = F.trim(F.coalesce("month", F.lit(""))) == ""
+    months = lines.where(~F.coalesce(F.col("month").isin(*PLAN_HEADER), F.lit(False)) & ~(unnamed & cell.isNull()))
     return months.select(
         "workbook", "version", "id", "account_number", "account_name",
         parse_date(F.coalesce("month", F.lit("")), on_error="raise").alias("date"),
-        cell_as_number(value(F.get("cells", F.col("pos"))), F.col("place")).alias("balance"),
+        cell_as_number(cell, F.col("place")).alias("balance"),
     )

@@ -26,8 +26,9 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
-# Day zero of the 1900 date system, as spreadsheet programs count it.
+# Day zero of the 1900 date system, as spreadsheet programs count it, and of the 1904 system that a workbook may choose.
 _EPOCH = dt.datetime(1899, 12, 30)
+_EPOCH_1904 = dt.datetime(1904, 1, 1)
 
 _COLUMN = re.compile(r"^([A-Z]+)")
 
@@ -66,6 +67,12 @@ def _date_styles(archive: zipfile.ZipFile) -> set[int]:
     return styles
 
 
+def _epoch(archive: zipfile.ZipFile) -> dt.datetime:
+    settings = ElementTree.fromstring(archive.read("xl/workbook.xml")).find(f"{_MAIN}workbookPr")
+    chosen = "0" if settings is None else settings.get("date1904", "0")
+    return _EPOCH_1904 if chosen in ("1", "true") else _EPOCH
+
+
 def _sheets(archive: zipfile.ZipFile) -> list[tuple[str, str]]:
     rels = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
@@ -86,7 +93,7 @@ def _number_text(value: str) -> str:
     return text
 
 
-def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
+def _cell_text(cell, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find(f"{_MAIN}is")
@@ -102,7 +109,7 @@ def _cell_text(cell, shared: list[str], date_styles: set[int]) -> str | None:
     if kind in ("e", "str"):
         return raw
     if int(cell.get("s", "0")) in date_styles:
-        moment = _EPOCH + dt.timedelta(days=float(raw))
+        moment = epoch + dt.timedelta(days=float(raw))
         return moment.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
     return _number_text(raw)
 
@@ -114,7 +121,7 @@ def workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]
         if "xl/sharedStrings.xml" in archive.namelist():
             root = ElementTree.fromstring(archive.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in root.iter(f"{_MAIN}si")]
-        date_styles = _date_styles(archive)
+        date_styles, epoch = _date_styles(archive), _epoch(archive)
         for name, path in _sheets(archive):
             with archive.open(path) as part:
                 next_row = 0
@@ -126,7 +133,7 @@ def workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]
                     for position, cell in enumerate(node.findall(f"{_MAIN}c")):
                         index = _column_index(cell.get("r")) if cell.get("r") else position
                         cells.extend([None] * (index - len(cells) + 1))
-                        cells[index] = _cell_text(cell, shared, date_styles)
+                        cells[index] = _cell_text(cell, shared, date_styles, epoch)
                     yield name, row_no, cells
                     next_row = row_no + 1
                     node.clear()

@@ -21,10 +21,10 @@ def _serial(day: dt.date) -> int:
     return (day - dt.date(1899, 12, 30)).days
 
 
-def _write_workbook(path: str, sheets: dict[str, str], shared: list[str]) -> None:
+def _write_workbook(path: str, sheets: dict[str, str], shared: list[str], settings: str = "") -> None:
     """A minimal workbook: the parts a spreadsheet program writes, nothing more."""
     names = list(sheets)
-    workbook = f'<workbook {_NS} {_R}><sheets>' + "".join(
+    workbook = f'<workbook {_NS} {_R}>{settings}<sheets>' + "".join(
         f'<sheet name="{n}" sheetId="{i + 1}" r:id="rId{i + 1}"/>' for i, n in enumerate(names)
     ) + "</sheets></workbook>"
     rels = '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">' + "".join(
@@ -113,3 +113,29 @@ def test_files_give_labelled_plan_rows_by_folder(spark, scratch):
         workbook_file_lines(rows, chart, {"Budget": "Budget"}).collect()
     with job_fails("not a readable workbook"):
         files(("p/e1/Forecast/a.xlsx", b"made up")).collect()
+
+
+def _one_line(path: str, account: str, last_cell: str = "", settings: str = "") -> bytes:
+    """A made-up plan with one month and a column that has a formatted but empty header."""
+    names = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in ("ID", "Statement", "AccountNumberPCG", "Description"))
+    header = f'<row r="1">{names}<c r="E1" s="1"><v>{_serial(dt.date(2025, 8, 1))}</v></c><c r="F1" s="1"/></row>'
+    line = f'<row r="2"><c r="A2" t="inlineStr"><is><t>a</t></is></c><c r="C2"><v>{account}</v></c><c r="E2"><v>5</v></c>{last_cell}</row>'
+    _write_workbook(path, {"Compilation": header + line}, [], settings)
+    with open(path, "rb") as f:
+        return f.read()
+
+
+def test_unusual_workbooks(spark, scratch):
+    chart = spark.createDataFrame([(60, "Bilan", None, None, None)], CHART)
+
+    def lines(*details):
+        rows = spark.createDataFrame([("p/Budget/a.xlsx", _one_line(os.path.join(scratch, "a.xlsx"), *details))], "path string, content binary")
+        return [(r["date"].isoformat(), r["account_code"], r["balance"]) for r in workbook_file_lines(read_sheet_of_files(rows), chart, {"Budget": "Budget"}).collect()]
+
+    assert lines("60") == [("2025-08-01", "60", 5.0)]
+    # The same day number counts from 1904 where the workbook says so.
+    assert lines("60", "", '<workbookPr date1904="1"/>') == [("2029-08-02", "60", 5.0)]
+    with job_fails("not whole"):
+        lines("60.5")
+    with job_fails("not a date"):
+        lines("60", '<c r="F2"><v>7</v></c>')
