@@ -15,14 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import flip_sign
-from ledgerflow.functions.codes import code_error, code_prefix, fail_on
+from ledgerflow.functions.codes import code_error, fail_on
 from ledgerflow.functions.dates import parse_date
 from ledgerflow.operators.chart import checked_chart, checked_inputs
 from ledgerflow.operators.lookup import (
     any_level_matched,
-    chart_side,
     fits_broadcast,
-    lookup_chart,
     lookup_join,
     lookup_levels,
     prefix_key_columns,
@@ -181,25 +179,14 @@ def prefix_candidates(journal: DataFrame, accounts: DataFrame, chart: DataFrame)
 
     Columns: id, account_code, level, chart_key (NULL for a NULL code) and the
     four labels of the chart row whose key is chart_key, unchanged (NULL when
-    there is none). Fails the job like :func:`classify_actuals`.
+    there is none). Fails the job like :func:`classify_actuals`. Candidates are
+    looked up once per account and spread over its lines last.
     """
-    codes = accounts.select(
-        F.col("id").alias("account_id"),
-        F.col("code").alias("account_code"),
-        code_error("code").alias("code_error"),
-    )
-    lines = (
-        lookup_join(journal.select("id", "account_id"), codes, "account_id")
-        .where(fail_on(_used_code_error()))
-        .select("id", "account_code", F.explode(F.array(*[F.lit(n) for n in PREFIX_LENGTHS])).alias("level"))
-    )
-    keyed = lines.withColumn(
-        "chart_key",
-        F.coalesce(
-            *[F.when(F.col("level") == n, code_prefix("account_code", n, on_error="null")) for n in PREFIX_LENGTHS]
-        ),
-    )
-    found = lookup_chart(keyed, chart_side(chart), "chart_key", "_found", broadcast=checked_chart(chart))
-    return found.select(
-        "id", "account_code", "level", "chart_key", *[F.col(f"{label}_found").alias(label) for label in LABELS]
-    )
+    broadcast_chart, broadcast = checked_inputs(chart, accounts)
+    level = lambda n, key, label: F.struct(F.lit(n).alias("level"), key.alias("chart_key"), *[label(name).alias(name) for name in LABELS])
+    none = F.array(*[level(n, F.lit(None).cast("long"), lambda _: F.lit(None).cast("string")) for n in PREFIX_LENGTHS])
+    found = F.array(*[level(n, F.col(f"key_{n}"), lambda name, n=n: F.col(f"{name}_{n}")) for n in PREFIX_LENGTHS])
+    candidates = classify_accounts(accounts, chart, keep_candidates=True, broadcast_chart=broadcast_chart)
+    candidates = candidates.select("account_id", "account_code", "code_error", found.alias("levels"))
+    lines = lookup_join(journal.select("id", "account_id"), candidates, "account_id", broadcast=broadcast).where(fail_on(_used_code_error()))
+    return lines.select("id", "account_code", F.inline(F.coalesce("levels", none)))

@@ -23,6 +23,7 @@ from ledgerflow.plans.statements import statements
 from ledgerflow.schemas import LEDGER_COLUMNS
 from ledgerflow.sinks.targets import Target, replace_table
 from ledgerflow.sources.exports import read_account_templates
+from ledgerflow.staging import written
 
 # Published tables, in publishing order.
 PUBLISHED = ("accounts", "ledger", "profit_and_loss", "cash_flow", "cumulative_debt", "balance_sheet")
@@ -50,6 +51,9 @@ def publish_reporting(
     # Building the ledger checks the chart at once: a repeated or NULL key
     # fails here, before the first write below.
     ledger = build_ledger(journal, accounts, forecast, budget, chart, as_of=as_of, scale=scale)
+    if not target.reads_in_parallel:
+        # A database hands a table back through one connection; the statements come from a staged copy instead.
+        ledger = written(ledger, "ledger")
     # Sorting each task's rows by statement (no shuffle) gives every Parquet
     # row group a narrow statement range, so each statement read below skips
     # the row groups of the other statements.
@@ -60,8 +64,9 @@ def publish_reporting(
             "ledger": ledger.sortWithinPartitions("statement", "version"),
         },
     )
-    written = target.read(spark, "ledger").select(*LEDGER_COLUMNS)
-    _write_all(target, statements(written))
+    if target.reads_in_parallel:
+        ledger = target.read(spark, "ledger").select(*LEDGER_COLUMNS)
+    _write_all(target, statements(ledger))
     return {name: name for name in PUBLISHED}
 
 

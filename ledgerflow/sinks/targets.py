@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 class Target:
     """A place that holds named tables."""
 
+    # Whether a written table is read back by many tasks at once.
+    reads_in_parallel = True
+
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         raise NotImplementedError
 
@@ -83,6 +86,7 @@ class JdbcTarget(Target):
     properties: dict[str, str] = field(default_factory=dict)
     batch_size: int = 10_000
     connections: int = 8
+    reads_in_parallel = False
 
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
         options = {**self.properties, "batchsize": str(self.batch_size), "truncate": "false"}

@@ -75,6 +75,19 @@ def test_reporting_run_publishes_six_tables_twice_alike(spark, scratch):
     assert set(first) == set(PUBLISHED)
 
 
+def test_a_target_that_reads_slowly_is_never_read_back(spark, scratch):
+    class WriteOnly(FolderTarget):
+        reads_in_parallel = False
+
+        def read(self, spark, name):
+            raise AssertionError(f"{name} was read back")
+
+    chart, accounts, journal, forecast, budget = golden.frames(spark)
+    publish_reporting(spark, WriteOnly(scratch), chart=chart, journal=journal, accounts=accounts, forecast=forecast, budget=budget, templates=_templates(spark))
+    counts = {r["table_name"]: r["row_count"] for r in published_counts(spark, FolderTarget(scratch)).collect()}
+    assert (counts["ledger"], counts["profit_and_loss"], counts["balance_sheet"]) == (17, 9, 1)
+
+
 def test_reporting_run_rejects_a_bad_chart_before_writing(spark, scratch):
     _, accounts, journal, forecast, budget = golden.frames(spark)
     chart = spark.createDataFrame(golden.CHART + [golden.CHART[0]], CHART_SCHEMA)
