@@ -14,7 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -93,13 +93,14 @@ class Encoder:
                 out[i] = ids + self.end
             return out
         split = [t.split(" ") for t in texts]
-        distinct = set(chain.from_iterable(words[1:] for words in split))
-        if any(not w or w[0].isspace() for w in distinct):
+        rest = [words[1:] for words in split]
+        distinct = set().union(*rest)
+        if "" in distinct or any(map(str.isspace, map(itemgetter(0), distinct))):
             split = [_BETWEEN_WORDS.split(t) if _IN_RUN.search(t) else words for t, words in zip(texts, split, strict=True)]
-            distinct = set(chain.from_iterable(words[1:] for words in split))
+            rest = [words[1:] for words in split]
+            distinct = set().union(*rest)
         firsts = self._ids([words[0] for words in split])
-        rest = [words[1:] for words in split]
-        new = list(distinct - self.words.keys())
+        new = list(distinct.difference(self.words))
         found = dict(zip(new, self._word_ids(new), strict=True))
         known = self.words
         if len(known) + len(new) <= self.max_remembered:
