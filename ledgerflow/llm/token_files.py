@@ -70,14 +70,14 @@ class Encoder:
     def _word_ids(self, words: list[str], lot: int = 500) -> list[bytes]:
         """The ids of each word with a blank before it. Lots of words are encoded as one text and parted by
         the bytes that their tokens stand for, since every call of the tokenizer costs more than a word."""
-        lots = [[f" {w}" for w in words[i : i + lot]] for i in range(0, len(words), lot)]
+        lots = [words[i : i + lot] for i in range(0, len(words), lot)]
         out = []
-        for own, ids in zip(lots, self._ids(["".join(own) for own in lots]), strict=True):
-            ends = np.cumsum([len(w.encode()) for w in own])
+        for own, ids in zip(lots, self._ids([" " + " ".join(own) for own in lots]), strict=True):
+            ends = np.cumsum(np.fromiter(map(len, map(str.encode, own)), np.int64, len(own)) + 1)
             covered = np.cumsum(self.token_bytes[np.frombuffer(ids, self.dtype)])
             last = np.searchsorted(covered, ends)
             if covered[-1] != ends[-1] or (covered[last] != ends).any():  # a token reaches over a word's end
-                out += self._ids(own)
+                out += self._ids([f" {w}" for w in own])
                 continue
             cuts = [0, *((last + 1) * np.dtype(self.dtype).itemsize).tolist()]
             out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
