@@ -74,7 +74,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur elsewhere too."""
-    return remove_repeats(read_table(spark, folder, "documents")).drop("kept")
+    return remove_repeats(read_table(spark, folder, "documents"), keep_bytes=False)
 
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:

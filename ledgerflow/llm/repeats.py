@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.shingles import mixed
-from ledgerflow.llm.texts import map_texts, written
+from ledgerflow.llm.texts import bucketed, map_texts, written
 from ledgerflow.operators.lookup import fits_broadcast
 
 LENGTH = 200
@@ -96,11 +96,6 @@ def _cuts(texts: list) -> dict[str, list]:
     return {"cuts": pa.ListArray.from_arrays(pa.array(np.searchsorted(p.doc, np.arange(len(texts) + 1)), pa.int32()), cuts)}
 
 
-def _with_rows(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """Join the rows of each document to it; texts are shuffled only if the rows are too many to broadcast."""
-    return documents.join(F.broadcast(rows) if fits_broadcast(rows) else rows, "id", "left")
-
-
 def _sums(texts: list) -> np.ndarray:
     """The running hash of each entry's surroundings; all are of one length, with the cut at the same place."""
     grid = np.frombuffer(b"".join(texts), np.uint8).reshape(len(texts), -1)
@@ -155,15 +150,19 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(*[table[c].to_numpy() for c in ("core", "around", "low", "high")], table["text"].to_pylist())
 
 
-def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", group_entries: int = GROUP_ENTRIES) -> DataFrame:
+def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", group_entries: int = GROUP_ENTRIES, keep_bytes: bool = True) -> DataFrame:
     """Remove every byte covered by a ``LENGTH``-byte string that also starts anywhere else in the corpus.
 
     Texts are their UTF-8 bytes, null ones empty; strings do not reach over the end of a text, and
     may overlap, also with their own other copy. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (runs removed), ``kept_sha256`` and ``kept``, the bytes that are left. Ids must be unique. Equal
-    strings are recognised by 64-bit hashes. No task gathers more than ``group_entries`` surroundings of one string.
+    (runs removed), ``kept_sha256`` and, with ``keep_bytes``, ``kept``, the bytes that are left. Rows are
+    judged one by one, so ids may be null or repeat. Equal strings are recognised by 64-bit hashes. No task
+    gathers more than ``group_entries`` surroundings of one string. Texts are shuffled once, into buckets;
+    after that only places and hashes move.
     """
-    documents = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = documents.select(F.monotonically_increasing_id().alias("id"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    texts = bucketed(rows, "id", "texts")
+    documents = texts.select("id", "text")
     cuts = map_texts(documents, _cuts, f"cuts array<{_CUT}>").select("id", F.inline("cuts"))
     cores = written(cuts.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "repeated-cores")
     cuts = written(cuts.join(F.broadcast(cores) if fits_broadcast(cores, max_rows=8_000_000) else cores, "core"), "repeated-cuts")
@@ -183,7 +182,7 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
 
     def with_text(rows: DataFrame) -> DataFrame:
         wanted = rows.groupBy("id").agg(F.collect_list(F.struct("at", "core", "around", "low", "high")).alias("wanted"))
-        chosen = _with_rows(documents, wanted).where("wanted is not null").select("id", F.struct("text", "wanted").alias("row"))
+        chosen = documents.join(wanted, "id").select("id", F.struct("text", "wanted").alias("row"))
         found = map_texts(chosen, surroundings, "found array<struct<core: long, around: long, low: int, high: int, text: binary>>", text="row")
         return found.select(F.inline("found"))
 
@@ -203,7 +202,7 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
     spans = whole.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut_out(rows: list) -> dict[str, list]:
-        out: dict[str, list] = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")}
+        out: dict[str, list] = {c: [] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")[: 5 if keep_bytes else 4]}
         for row in rows:
             data, parts, at, removed, n = _bytes([row["text"]])[0], [], 0, 0, 0
             for s in sorted((s["start"], s["end"]) for s in row["spans"] or ()):
@@ -213,9 +212,10 @@ def remove_repeats(documents: DataFrame, *, doc_id: str = "doc_id", text: str =
                 removed += max(0, s[1] - at)
                 at = max(at, s[1])
             kept = b"".join([*parts, data[at:]])
-            for c, v in zip(out, (len(data), removed, n, hashlib.sha256(kept).hexdigest(), kept), strict=True):
+            for c, v in zip(out, (len(data), removed, n, hashlib.sha256(kept).hexdigest(), kept), strict=False):
                 out[c].append(v)
         return out
 
-    rows = _with_rows(documents, written(spans, "repeated-spans")).select(F.col("id").alias("doc_id"), F.struct("text", "spans").alias("row"))
-    return map_texts(rows, cut_out, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary", text="row")
+    judged = texts.join(spans, "id", "left").select("doc_id", F.struct("text", "spans").alias("row"))
+    schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * keep_bytes
+    return map_texts(judged, cut_out, schema, text="row")

@@ -83,3 +83,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_path(df.sparkSession, name)}/table"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder in buckets of ``key`` and read it back.
+
+    Joins on ``key`` then leave these rows where they are and shuffle only the other side.
+    There are as many buckets as the session has shuffle partitions.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}".replace("-", "_")
+    writer = df.repartition(buckets, key).write.option("compression", "zstd").option("path", f"{scratch_path(spark, name)}/table")
+    writer.bucketBy(buckets, key).saveAsTable(table)
+    rows = spark.table(table)
+    # The catalog entry only tells Spark of the buckets; the files stay until the application ends.
+    spark.sql(f"DROP TABLE {table}")
+    return rows
