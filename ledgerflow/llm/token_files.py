@@ -57,6 +57,8 @@ class Encoder:
             split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
             and not settings.get("normalizer") and settings["model"]["type"] == "BPE"
         )
+        if self.by_word:  # each word comes once, so the tokenizer's own memory of words would only cost time
+            self.tokenizer.model._resize_cache(0)
         self.max_remembered = max_remembered
         self.words: dict[str, bytes] = {}
         # The bytes of each token: byte-level vocabularies spell a byte as one character.
