@@ -8,8 +8,6 @@ stretches of text side by side, one character of each at a time.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +51,8 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 def parsing_table(codes: list[int], alphabet: int) -> np.ndarray:
     """The automaton as one table: from 2 * state * alphabet + 2 * code to the next state in the same form.
 
-    An odd entry says that no phrase goes on with this character, so a new phrase begins with it.
+    An odd entry says that no phrase goes on with this character, so a new phrase begins with it. Code 0
+    stands for characters that the language hardly uses: each of them is a phrase of its own.
     """
     following = suffix_automaton(codes)
     table = np.zeros((len(following), alphabet), np.int32)
@@ -62,29 +61,33 @@ def parsing_table(codes: list[int], alphabet: int) -> np.ndarray:
     for state, steps in enumerate(following):
         for c, to in steps.items():
             table[state, c] = to * 2 * alphabet
+    table[:, 0] = 1
     return table.ravel()
 
 
 class LanguageModel:
-    """One parsing table per language over a shared alphabet."""
+    """One parsing table per language over the ``max_alphabet`` characters that its sample uses most."""
 
     def __init__(self, samples: dict[str, str], max_alphabet: int = 63):
-        samples = {lang: text.lower() for lang, text in samples.items()}
-        common = [c for c, _ in Counter("".join(samples.values())).most_common(max_alphabet)]
-        self.codes = np.zeros(65536, np.int32)  # code 0: any other character
-        for i, c in enumerate(sorted(common)):
-            self.codes[min(ord(c), 65535)] = i + 1
-        self.alphabet = len(common) + 1
         self.languages = sorted(samples)
-        self.tables = [parsing_table(self.encode(samples[x]).tolist(), self.alphabet) for x in self.languages]
-
-    def encode(self, text: str) -> np.ndarray:
-        points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-        return self.codes[np.minimum(points, 65535)]
+        self.codes, self.tables = [], []
+        for name in self.languages:
+            text = samples[name].lower()
+            points, counts = np.unique(self.points(text), return_counts=True)
+            common = np.sort(points[np.argsort(-counts, kind="stable")[:max_alphabet]])
+            codes = np.zeros(65536, np.int32)
+            codes[common] = np.arange(1, len(common) + 1)
+            self.codes.append(codes)
+            self.tables.append(parsing_table(codes[self.points(text)].tolist(), len(common) + 1))
+
+    @staticmethod
+    def points(text: str) -> np.ndarray:
+        """The code points of a text in lower case; those beyond the basic plane count as one character."""
+        return np.minimum(np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32), 65535).astype(np.int32)
 
     def phrases(self, texts: list[str], stretch: int = 256) -> np.ndarray:
         """Phrases per text and language. Every stretch of a long text is parsed on its own."""
-        encoded = [self.encode(t) for t in texts]
+        encoded = [self.points(t) for t in texts]
         sizes = np.array([len(e) for e in encoded], np.int64)
         lanes = -(-sizes // stretch)
         owner = np.repeat(np.arange(len(texts)), lanes)
@@ -98,12 +101,12 @@ class LanguageModel:
         steps = np.ascontiguousarray(grid[order].T)
         active = len(order) - np.searchsorted(np.sort(filled), np.arange(stretch), side="right")
         out = np.zeros((len(texts), len(self.languages)))
-        for k, table in enumerate(self.tables):
+        for k, (codes, table) in enumerate(zip(self.codes, self.tables, strict=True)):
             state, count = np.zeros(len(order), np.int32), np.ones(len(order), np.int32)
             for step, n in zip(steps, active, strict=True):
                 if not n:
                     break
-                to = table[(state[:n] >> 1) + step[:n]]
+                to = table[(state[:n] >> 1) + codes[step[:n]]]
                 count[:n] += to & 1
                 state[:n] = to & ~1
             out[:, k] = np.bincount(owner[order], count, minlength=len(texts))
@@ -124,15 +127,16 @@ class LanguageModel:
 def learn_languages(
     labelled: DataFrame, *, text: str = "text", lang: str = "lang", max_texts: int = 40, chars_per_text: int = 500
 ) -> LanguageModel:
-    """Learn from a bounded sample: at most ``max_texts`` texts of each language, ``chars_per_text`` from each.
+    """Learn from a bounded sample: one stretch of at most ``chars_per_text`` characters from ``max_texts`` texts of each language.
 
-    The texts are those with the smallest hashes, so the same rows always give the same model.
+    A stretch may lie anywhere in its text. Hashes of the texts choose both, so the same rows always give the same model.
     Rows without text or language are not used.
     """
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and trim(text) <> ''")
     first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    places = F.greatest(F.length("text") - chars_per_text + 1, F.lit(1))
     sample = (
-        rows.select("lang", F.substring("text", 1, chars_per_text).alias("text"))
+        rows.select("lang", F.substring("text", F.pmod(F.xxhash64("text"), places).cast("int") + 1, chars_per_text).alias("text"))
         .withColumn("rank", F.row_number().over(first))
         .where(F.col("rank") <= max_texts)
         .orderBy("lang", "rank")
