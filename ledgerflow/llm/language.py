@@ -125,7 +125,7 @@ class LanguageModel:
 
 
 def learn_languages(
-    labelled: DataFrame, *, text: str = "text", lang: str = "lang", max_texts: int = 40, chars_per_text: int = 500
+    labelled: DataFrame, *, text: str = "text", lang: str = "lang", max_texts: int = 80, chars_per_text: int = 500
 ) -> LanguageModel:
     """Learn from a bounded sample: one stretch of at most ``chars_per_text`` characters from ``max_texts`` texts of each language.
 
