@@ -53,11 +53,12 @@ def running_total(rows: DataFrame, keys: list[str], order: list[str], value: str
 
 def next_value(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the first ``value`` that is not null, from this row on in its group."""
-    onwards = Window.partitionBy(*keys, PART).orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Backwards, since Spark goes through all rows of a frame that shrinks anew for every row.
+    onwards = Window.partitionBy(*keys, PART).orderBy(*[F.desc(c) for c in order]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     place = F.struct(*order)
     own = F.min_by(value, F.when(F.col(value).isNotNull(), place))
     known = _with_others(rows, keys, own, "first", before=False)
-    return known.withColumn(name, F.coalesce(F.first(value, ignorenulls=True).over(onwards), "_others")).drop("_others")
+    return known.withColumn(name, F.coalesce(F.last(value, ignorenulls=True).over(onwards), "_others")).drop("_others")
 
 
 def previous_value(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:

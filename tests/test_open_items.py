@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from ledgerflow.operators.ordered import in_order, next_value
 from ledgerflow.plans.open_items import open_items
 from ledgerflow.schemas import MOVE_LINES_SCHEMA
 
@@ -66,5 +67,15 @@ def test_accounts_that_fill_many_tasks(spark):
     assert len(got) == len(set(got)) and {tuple(r) for r in got} == settled(lines)
 
 
+def test_next_value_goes_through_a_large_group_once(spark):
+    values = [None if i % 5 else i for i in range(43)]
+    rows = spark.createDataFrame([(1 + i % 2, i if i > 1 else None, v) for i, v in enumerate(values)], "k long, at long, v long")
+    got = next_value(in_order(rows, ["k"], ["at"], 4), ["k"], ["at"], "v", "next")
+    want = {(1 + i % 2, i if i > 1 else None): next((v for v in values[i::2] if v is not None), None) for i in range(43)}
+    assert {(r["k"], r["at"]): r["next"] for r in got.collect()} == want
+    # A frame from each row to the group's end takes time with the square of the rows.
+    assert "(RowFrame, currentrow$(), unboundedfollowing$())" not in got._jdf.queryExecution().toString()
+
+
 def test_no_lines(spark):
     assert open_items(spark.createDataFrame([], MOVE_LINES_SCHEMA), AS_OF).count() == 0
